@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import cleaning, kpis, orders
+from shelfwise.operators import cleaning, explore, kpis, orders
 from shelfwise.sources.tables import Tables
 
 
@@ -58,3 +58,8 @@ class Context:
     @cached_property
     def snapshot(self) -> DataFrame:
         return kpis.latest_inventory_snapshot(self.clean, self.t.small_stores, self.t.products)
+
+    @cached_property
+    def flat(self) -> DataFrame:
+        return explore.flat_inventory_dataset(self.lenient, self.t.small_stores, self.t.products,
+                                              self.t.small_suppliers)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import business, cleaning, kpis, orders
+from shelfwise.operators import business, cleaning, explore, kpis, ledger, orders, quality
 from shelfwise.plans.context import Context
 
 
@@ -177,3 +177,139 @@ def latest_inventory_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Context(spark, data_dir)
     return kpis.top_products_by_revenue(kpis.product_kpis(c.sales_e, c.fact, c.t.products))
+
+
+# ---------------------------------------------------------------- lenient ledger queries
+def fill_and_stockout_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.fill_and_stockout_rate(Context(spark, data_dir).lenient)
+
+
+def stockout_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.stockout_by_category(Context(spark, data_dir).lenient)
+
+
+def stockout_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return ledger.stockout_by_region(c.lenient, c.t.small_stores)
+
+
+def top_lost_sales_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return ledger.top_lost_sales_products(c.lenient, c.t.products)
+
+
+def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return ledger.supplier_scorecard(c.lenient, c.t.small_suppliers)
+
+
+def safety_stock_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.safety_stock_early_warning(Context(spark, data_dir).lenient)
+
+
+def spoilage_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return ledger.spoilage_by_category(c.lenient, c.t.products)
+
+
+def monthly_stockout_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.monthly_stockout_trend(Context(spark, data_dir).lenient)
+
+
+def store_type_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return ledger.store_type_performance(c.lenient, c.t.small_stores, c.t.products)
+
+
+def top_reorder_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return ledger.top_reorder_frequency(c.lenient, c.t.products)
+
+
+# ---------------------------------------------------------------- exploratory analysis
+def flat_inventory_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Context(spark, data_dir).flat
+
+
+def sku_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.sku_turnover(Context(spark, data_dir).flat)
+
+
+def category_turnover_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.category_turnover_days(explore.sku_turnover(Context(spark, data_dir).flat))
+
+
+def stockout_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.stockout_breakdown(Context(spark, data_dir).flat)
+
+
+def supplier_stockout_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return explore.supplier_stockout_correlation(c.flat, c.t.small_suppliers)
+
+
+def moving_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.moving_average_forecast(Context(spark, data_dir).flat)
+
+
+def forecast_mape(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return explore.forecast_mape(explore.moving_average_forecast(c.flat),
+                                 explore.best_selling_product(c.flat))
+
+
+def supply_chain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return explore.supply_chain_summary(c.flat, c.t.small_suppliers, c.t.products)
+
+
+# ---------------------------------------------------------------- quality
+def check_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_dimensions(Context(spark, data_dir).t)
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_relationships(Context(spark, data_dir).t)
+
+
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return quality.check_constraints(c.t, c.clean, c.sales)
+
+
+def audit_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.audit_stock_balance(Context(spark, data_dir).clean)
+
+
+def audit_week_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.audit_week_transitions(Context(spark, data_dir).clean)
+
+
+def audit_stockout_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.audit_stockout_flags(Context(spark, data_dir).clean)
+
+
+def profile_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.profile_iqr_outliers(Context(spark, data_dir).t.ledger)
+
+
+def approx_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.approx_iqr_outliers(Context(spark, data_dir).t.ledger)
+
+
+def profile_category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return quality.profile_category_spellings(c.t.ledger, c.t.products)
+
+
+def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return quality.profile_tables(c.t, c.clean, c.sales)
+
+
+def approx_monthly_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.approx_monthly_distinct_orders(Context(spark, data_dir).t.order_lines)
+
+
+def approx_demand_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.approx_demand_quantiles(Context(spark, data_dir).clean)
