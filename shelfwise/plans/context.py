@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import cleaning, explore, kpis, orders
+from shelfwise.operators import alerts, cleaning, explore, forecast, kpis, orders
 from shelfwise.sources.tables import Tables
 
 
@@ -63,3 +63,56 @@ class Context:
     def flat(self) -> DataFrame:
         return explore.flat_inventory_dataset(self.lenient, self.t.small_stores, self.t.products,
                                               self.t.small_suppliers)
+
+    @cached_property
+    def panel(self) -> DataFrame:
+        """Weekly demand per clean ledger key (order-line units, zeros kept)."""
+        return forecast.weekly_demand_series(self.clean, self.sales)
+
+    @cached_property
+    def complete_panel(self) -> DataFrame:
+        return forecast.complete_series(self.panel)
+
+    @cached_property
+    def features(self) -> DataFrame:
+        return forecast.demand_features(self.complete_panel)
+
+    @cached_property
+    def split(self) -> DataFrame:
+        return forecast.chronological_split(self.features)
+
+    @cached_property
+    def linear_model(self):
+        return forecast.linear_model(self.split.where("split = 'train'"))
+
+    @cached_property
+    def forest_model(self):
+        return forecast.forest_model(self.split.where("split = 'train'"))
+
+    @cached_property
+    def holdout(self) -> DataFrame:
+        return forecast.holdout_results(self.split, self.linear_model, self.forest_model)
+
+    @cached_property
+    def next_features(self) -> DataFrame:
+        return forecast.next_week_features(self.complete_panel)
+
+    @cached_property
+    def next_week_forest(self) -> DataFrame:
+        return forecast.forecast_next_week(self.features, self.next_features)
+
+    @cached_property
+    def recent_demand(self) -> DataFrame:
+        return alerts.recent_average_demand(self.complete_panel)
+
+    @cached_property
+    def alerts(self) -> DataFrame:
+        """Alerts under the naive next-week forecast (last week's demand)."""
+        return alerts.inventory_alerts(alerts.naive_next_week(self.complete_panel), self.snapshot,
+                                       self.recent_demand, self.t.small_suppliers)
+
+    @cached_property
+    def forest_alerts(self) -> DataFrame:
+        """Alerts under the refitted forest's next-week forecast."""
+        return alerts.inventory_alerts(self.next_week_forest, self.snapshot, self.recent_demand,
+                                       self.t.small_suppliers)

@@ -8,7 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import business, cleaning, explore, kpis, ledger, orders, quality
+from shelfwise.operators import (
+    alerts,
+    business,
+    cleaning,
+    explore,
+    forecast,
+    kpis,
+    ledger,
+    orders,
+    quality,
+)
 from shelfwise.plans.context import Context
 
 
@@ -313,3 +323,88 @@ def approx_monthly_distinct_orders(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_demand_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.approx_demand_quantiles(Context(spark, data_dir).clean)
+
+
+# ---------------------------------------------------------------- forecasting
+def weekly_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Context(spark, data_dir).panel
+
+
+def check_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.check_panel(Context(spark, data_dir).panel)
+
+
+def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Context(spark, data_dir).features
+
+
+def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Context(spark, data_dir).split.select("date", "store_id", "product_id", "split")
+
+
+def naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.naive_forecast(Context(spark, data_dir).split)
+
+
+def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    test = c.split.where("split = 'test'")
+    return forecast.score(c.linear_model, test)
+
+
+def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    test = c.split.where("split = 'test'")
+    return forecast.score(c.forest_model, test)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Context(spark, data_dir).holdout
+
+
+def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_errors(Context(spark, data_dir).holdout)
+
+
+def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return forecast.select_model(forecast.forecast_errors(c.holdout), c.holdout)
+
+
+def next_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Context(spark, data_dir).next_features
+
+
+def forecast_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Context(spark, data_dir).next_week_forest
+
+
+def forecast_dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return forecast.forecast_dataset_summary(c.features, c.split)
+
+
+# ---------------------------------------------------------------- alerts
+def recent_average_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Context(spark, data_dir).recent_demand
+
+
+def inventory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Context(spark, data_dir).alerts
+
+
+def alert_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts.alert_distribution(Context(spark, data_dir).alerts)
+
+
+def forecast_and_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Context(spark, data_dir).forest_alerts
+
+
+def high_risk_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts.high_risk_items(Context(spark, data_dir).alerts)
+
+
+def top_forecast_vs_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return alerts.top_forecast_vs_stock(c.alerts, c.t.products)
