@@ -1,20 +1,18 @@
-"""Join helpers with an explicit, checked broadcast decision."""
+"""Join helpers: how lookup sides are broadcast.
+
+Broadcasting is decided by Spark against a size bound: at planning time from
+table statistics (``spark.sql.autoBroadcastJoinThreshold``) and again at run
+time by adaptive execution from the exact size of the materialised side.  A
+side over the bound falls back to a sort-merge join, so a lookup table that
+grows with the data never overloads executors, and no extra job is spent
+counting rows before the query runs.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest lookup side, in rows, that operators broadcast on purpose.  Above it
-# the join is left to Spark (sort-merge, or AQE's own size-based broadcast).
-BROADCAST_MAX_ROWS = 2_000_000
-
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast `df` only after checking it has at most `max_rows` rows.
 
-    The count is one cheap job over a lookup table (Parquet footers when the
-    table is a plain scan).  Beyond the bound the frame is returned unhinted.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+def lookup_side(df: DataFrame) -> DataFrame:
+    """A small lookup side of a join, left to Spark's size-checked broadcast."""
+    return df

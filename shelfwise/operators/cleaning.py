@@ -25,7 +25,7 @@ from shelfwise.functions.columns import (
     parse_ymd,
     strip_unicode,
 )
-from shelfwise.functions.joins import bounded_broadcast
+from shelfwise.functions.joins import lookup_side
 from shelfwise.functions.checks import unpivot_row
 from shelfwise.sources.tables import Tables
 
@@ -71,7 +71,7 @@ def screen_ledger(t: Tables) -> DataFrame:
     spelling), parsed counts as `_<name>`, and `reason` (NULL for clean rows).
     """
     distinct = drop_exact_duplicates(t.ledger)
-    cats = bounded_broadcast(canonical_categories(t.products))
+    cats = lookup_side(canonical_categories(t.products))
     prod = t.products.select(
         F.col("product_id").alias("_p_id"),
         F.col("supplier_id").alias("_p_supplier"),

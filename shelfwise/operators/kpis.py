@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.checks import CheckFailed
-from shelfwise.functions.columns import MONEY, money, month_label, ratio
-from shelfwise.functions.ranking import rank_desc
+from shelfwise.functions.columns import MONEY, count_if, money, month_label, ratio
+from shelfwise.functions.ranking import checkpointed, rank_desc
 
 
 def from_cents(c: Column) -> Column:
@@ -122,6 +122,7 @@ def product_kpis(sales_e: DataFrame, fact: DataFrame, products: DataFrame) -> Da
     members = products.select("product_id", "product_name", "category", "supplier_id")
     k = dimension_kpis(members, ["product_id"], sales_aggregate(sales_e, ["product_id"]),
                        inventory_aggregate(fact, ["product_id"]))
+    k = checkpointed(k.drop("_ledger_rows", "_cogs_cents", "synthetic_aov_proxy"))
     k = rank_desc(k, "synthetic_revenue", "revenue_rank")
     k = rank_desc(k, "units_sold", "units_rank")
     return k.select(
@@ -133,11 +134,16 @@ def product_kpis(sales_e: DataFrame, fact: DataFrame, products: DataFrame) -> Da
 
 
 def _with_shares(k: DataFrame, shares: dict[str, str]) -> DataFrame:
-    totals = k.agg(*[F.sum(src).alias(f"_t_{src}") for src in shares.values()])
-    j = k.crossJoin(F.broadcast(totals))
+    """Add each member's share of a column's total.
+
+    Only used on per-category and per-region aggregates (a handful of rows),
+    so the whole-frame window is cheap and avoids recomputing the inputs for
+    a separate total.
+    """
+    whole = Window.partitionBy()
     for out, src in shares.items():
-        j = j.withColumn(out, ratio(F.col(src), F.col(f"_t_{src}")))
-    return j
+        k = k.withColumn(out, ratio(F.col(src), F.sum(src).over(whole)))
+    return k
 
 
 def category_kpis(sales_e: DataFrame, fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -338,3 +344,175 @@ def top_products_by_revenue(product_kpis_df: DataFrame, n: int = 10) -> DataFram
         .orderBy(F.col("synthetic_revenue").desc(), "product_id")
         .limit(n)
     )
+
+
+def _flag(name: str, violations: Column) -> Column:
+    return F.struct(F.lit(name).alias("check"), (violations == 0).alias("passed"),
+                    violations.cast("bigint").alias("violations"))
+
+
+def reconcile_kpis(product: DataFrame, category: DataFrame, region: DataFrame,
+                   overall: DataFrame, clean: DataFrame, snapshot: DataFrame,
+                   monthly: DataFrame, q01: DataFrame, q02: DataFrame, q03: DataFrame,
+                   q04: DataFrame, q05: DataFrame, q06: DataFrame, q07: DataFrame,
+                   q09: DataFrame) -> DataFrame:
+    """Cross-check KPI tables with each other and with the business queries.
+
+    `overall` is the one-row overall_totals frame.  Every side is a small
+    aggregate, so the checks are one-row joins of aggregates.
+    """
+    o = overall.select(F.col("revenue").alias("_orev"), F.col("units").alias("_ounits"),
+                       F.col("orders").alias("_oorders"), F.col("_flagged").alias("_oflag"),
+                       F.col("_rows").alias("_orows"))
+
+    def totals(df: DataFrame, name: str) -> DataFrame:
+        return df.agg(F.sum("synthetic_revenue").alias("_r"), F.sum("units_sold").alias("_u"),
+                      F.sum("synthetic_orders").alias("_o")).crossJoin(o).select(
+            ((~F.col("_r").eqNullSafe(F.col("_orev"))).cast("int")
+             + (~F.col("_u").eqNullSafe(F.col("_ounits"))).cast("int")).alias(name),
+            (~F.col("_o").eqNullSafe(F.col("_oorders"))).cast("int").alias(f"{name}_orders"))
+
+    def shares(df: DataFrame, name: str) -> DataFrame:
+        return df.agg((F.abs(F.sum("synthetic_revenue_share") - 1) > 1e-10).cast("int").alias(name))
+
+    inv_units = clean.agg(F.coalesce(F.sum("units_sold"), F.lit(0)).alias("_iu")).crossJoin(o).select(
+        (~F.col("_iu").eqNullSafe(F.col("_ounits"))).cast("int").alias("sales_inventory_units"))
+    series = clean.select("store_id", "product_id").distinct()
+    snap_keys = snapshot.select("store_id", "product_id")
+    snap_unique = snapshot.agg((F.count(F.lit(1)) - F.count_distinct("store_id", "product_id"))
+                               .alias("snapshot_unique"))
+    snap_complete = (series.withColumn("_a", F.lit(1))
+                     .join(snap_keys.distinct().withColumn("_b", F.lit(1)),
+                           ["store_id", "product_id"], "full_outer")
+                     .agg(count_if(F.col("_a").isNull() | F.col("_b").isNull()).alias(
+                         "snapshot_complete")))
+    m = monthly.select("month", "synthetic_revenue", "synthetic_orders", "units_sold")
+    q = q01.join(q02, "month", "full_outer").join(q03.withColumnRenamed("units_sold", "_qu"),
+                                                  "month", "full_outer")
+    q01_q03 = m.join(q, "month", "full_outer").agg(count_if(~(
+        m["synthetic_revenue"].eqNullSafe(q01["synthetic_revenue"])
+        & m["synthetic_orders"].eqNullSafe(q02["synthetic_orders"])
+        & m["units_sold"].eqNullSafe(F.col("_qu")))).alias("q01_q03"))
+
+    def ranking_diff(kpi: DataFrame, ranking: DataFrame, key: str) -> DataFrame:
+        k = kpi.where(F.col("units_sold") > 0).select(
+            key, F.col("units_sold").alias("_ku"), F.col("synthetic_revenue").alias("_kr"))
+        r = ranking.select(key, F.col("units_sold").alias("_ru"),
+                           F.col("synthetic_revenue").alias("_rr"))
+        return k.join(r, key, "full_outer").agg(count_if(
+            ~(F.col("_ku").eqNullSafe(F.col("_ru")) & F.col("_kr").eqNullSafe(F.col("_rr"))))
+            .alias("_d"))
+
+    q04_q06 = (ranking_diff(product, q04, "product_id").crossJoin(
+        ranking_diff(category, q05, "category").withColumnRenamed("_d", "_d2")).crossJoin(
+        ranking_diff(region, q06, "region").withColumnRenamed("_d", "_d3"))
+        .select((F.col("_d") + F.col("_d2") + F.col("_d3")).alias("q04_q06")))
+    g = monthly.select("month", (F.col("mom_revenue_growth") * 100).alias("_kg")).join(
+        q07.select("month", "growth_pct"), "month", "full_outer")
+    q07_check = g.agg(count_if(~(
+        (F.col("_kg").isNull() & F.col("growth_pct").isNull())
+        | F.coalesce(F.abs(F.col("_kg") - F.col("growth_pct")) <= 0.01 + 1e-9, F.lit(False))))
+        .alias("q07"))
+    q09_check = q09.crossJoin(o).select((~F.coalesce(
+        F.abs(F.col("stockout_rate_pct") - F.try_divide(F.col("_oflag") * 100.0, F.col("_orows")))
+        <= 0.0051, F.lit(False))).cast("int").alias("q09"))
+    wide = (totals(product, "product_totals").crossJoin(
+        totals(category, "category_totals").drop("category_totals_orders"))
+        .crossJoin(totals(region, "region_totals").drop("region_totals_orders"))
+        .crossJoin(shares(category, "category_shares")).crossJoin(shares(region, "region_shares"))
+        .crossJoin(inv_units).crossJoin(snap_unique).crossJoin(snap_complete)
+        .crossJoin(q01_q03).crossJoin(q04_q06).crossJoin(q07_check).crossJoin(q09_check))
+    checks = [
+        ("product_totals", "product_totals"), ("category_totals", "category_totals"),
+        ("region_totals", "region_totals"), ("product_orders", "product_totals_orders"),
+        ("sales_inventory_units", "sales_inventory_units"), ("category_shares", "category_shares"),
+        ("region_shares", "region_shares"), ("snapshot_unique", "snapshot_unique"),
+        ("snapshot_complete", "snapshot_complete"), ("q01_q03", "q01_q03"),
+        ("q04_q06", "q04_q06"), ("q07", "q07"), ("q09", "q09"),
+    ]
+    return wide.select(F.explode(F.array(*[_flag(n, F.col(c)) for n, c in checks])).alias("r")) \
+        .select("r.*")
+
+
+def business_highlights(product: DataFrame, category: DataFrame, region: DataFrame,
+                        store: DataFrame, supplier: DataFrame, monthly: DataFrame,
+                        sales: DataFrame, strict: bool = True) -> DataFrame:
+    """Leaders by revenue, units, stockout and lost units, best and worst months, and the period."""
+    def leader(df: DataFrame, name: str, key: str, metric: str, largest: bool = True) -> DataFrame:
+        v = F.col(metric).cast("double")
+        order = F.struct((-v if largest else v), F.col(key).cast("string"))
+        rows = df.where(F.col(metric).isNotNull())
+        return rows.agg(
+            F.lit(name).alias("highlight"),
+            F.min_by(F.col(key).cast("string"), order).alias("member"),
+            (F.max(v) if largest else F.min(v)).alias("value"),
+        )
+
+    complete = monthly.where(F.col("is_complete_month"))
+    if strict:
+        r = complete.agg(F.count(F.lit(1)).alias("n"),
+                         F.count("mom_revenue_growth").alias("g")).first()
+        if not r["n"] or not r["g"]:
+            raise ValueError("highlights need a complete month and a growth value")
+    parts = [
+        leader(product, "top_product_revenue", "product_id", "synthetic_revenue"),
+        leader(product, "top_product_units", "product_id", "units_sold"),
+        leader(product, "top_product_stockout_rate", "product_id", "stockout_rate"),
+        leader(product, "top_product_lost_units", "product_id", "lost_sales_units"),
+        leader(category, "top_category_revenue", "category", "synthetic_revenue"),
+        leader(region, "top_region_revenue", "region", "synthetic_revenue"),
+        leader(store, "top_store_revenue", "store_id", "synthetic_revenue"),
+        leader(supplier, "top_supplier_stockout_rate", "supplier_id", "stockout_rate"),
+        leader(complete, "best_month_revenue", "month", "synthetic_revenue"),
+        leader(complete, "worst_month_revenue", "month", "synthetic_revenue", largest=False),
+        leader(complete, "best_month_growth", "month", "mom_revenue_growth"),
+        leader(complete, "worst_month_growth", "month", "mom_revenue_growth", largest=False),
+    ]
+    period = sales.agg(F.min("order_date").alias("a"), F.max("order_date").alias("b")).select(
+        F.explode(F.array(
+            F.struct(F.lit("period_first_sale").alias("highlight"),
+                     F.date_format("a", "yyyy-MM-dd").alias("member"),
+                     F.lit(None).cast("double").alias("value")),
+            F.struct(F.lit("period_last_sale").alias("highlight"),
+                     F.date_format("b", "yyyy-MM-dd").alias("member"),
+                     F.lit(None).cast("double").alias("value")))).alias("r")).select("r.*")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.unionByName(period)
+
+
+def format_kpi_value(value: Column, unit: Column) -> Column:
+    """Export text of a KPI value: currency 2 decimals, proportion/ratio 8, otherwise whole."""
+    def fixed(n: int) -> Column:
+        return value.cast(f"decimal(38,{n})").cast("string")
+
+    text = (F.when(unit.startswith("currency"), fixed(2))
+            .when(unit.isin("proportion", "ratio"), fixed(8))
+            .otherwise(fixed(0)))
+    return F.coalesce(text, F.lit(""))
+
+
+def format_overall_kpis(overall: DataFrame) -> DataFrame:
+    """overall_kpis with `value` rendered as export text by its unit."""
+    return overall.select("metric", format_kpi_value(F.col("value"), F.col("unit")).alias("value"),
+                          "unit", "source", "caveat")
+
+
+MONEY_WORDS = ("revenue", "aov", "selling_price", "cogs", "lost_sales_value", "spoilage_cost",
+               "inventory_value")
+RATE_WORDS = ("rate", "share", "growth", "turnover")
+
+
+def format_kpi_table(df: DataFrame) -> DataFrame:
+    """Render money columns with 2 decimals and rates, shares, growth, turnover with 8; NULL as ''."""
+    cols = []
+    for name, dtype in df.dtypes:
+        c = F.col(name)
+        if dtype in ("double", "float") or dtype.startswith("decimal"):
+            if any(w in name for w in RATE_WORDS):
+                c = F.coalesce(c.cast("decimal(38,8)").cast("string"), F.lit(""))
+            elif any(w in name for w in MONEY_WORDS):
+                c = F.coalesce(c.cast("decimal(38,2)").cast("string"), F.lit(""))
+        cols.append(c.alias(name))
+    return df.select(*cols)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfwise import schemas
 from shelfwise.functions.checks import rule_counts
 from shelfwise.functions.columns import count_if, is_monday
+from shelfwise.functions.ranking import checkpointed, running_offset
 from shelfwise.sources.tables import Tables
 
 SALES_REASONS = [
@@ -53,7 +54,10 @@ def sales_rule_columns(lines: DataFrame, unit_price: str = "_unit_price") -> dic
 def screen_order_lines(t: Tables, lines: DataFrame | None = None) -> DataFrame:
     """Distinct order lines with `reason`, the first sales rule broken (NULL if valid)."""
     lines = lines if lines is not None else t.order_lines
-    distinct = lines.dropDuplicates(["order_id"])
+    # Re-delivered copies repeat every sales column, so a distinct over those
+    # columns keeps one row per order_id.  Grouping on the columns themselves
+    # is a hash aggregate with map-side combining, not a sort.
+    distinct = lines.select(*schemas.SALES_COLUMNS).distinct()
     prod = t.products.select(F.col("product_id").alias("_p_id"),
                              F.col("unit_price").alias("_unit_price"))
     stores = t.small_stores.select(F.col("store_id").alias("_s_id"))
@@ -104,7 +108,7 @@ def check_sales(t: Tables) -> DataFrame:
     dup = t.order_lines.agg(
         (F.count(F.lit(1)) - F.count_distinct("order_id")).alias("v")
     ).select(F.lit("duplicate_order_id").alias("rule"), F.col("v").cast("bigint").alias("violations"))
-    distinct = t.order_lines.dropDuplicates(["order_id"])
+    distinct = t.order_lines.select(*schemas.SALES_COLUMNS).distinct()
     prod = t.products.select(F.col("product_id").alias("_p_id"),
                              F.col("unit_price").alias("_unit_price"))
     joined = distinct.join(prod, distinct["product_id"] == prod["_p_id"], "left")
@@ -156,9 +160,7 @@ def disaggregate_weekly_sales(clean: DataFrame, products: DataFrame, seed: int =
     weeks = clean.where(F.col("units_sold") > 0).select(*key, "units_sold")
     # Per-key offset: 2 ids per block of 11 units plus one, always enough.
     weeks = weeks.withColumn("_slots", F.floor(F.col("units_sold") / 11) * 2 + 1)
-    from shelfwise.functions.ranking import running_offset
-
-    weeks = running_offset(weeks, "_slots", key, "_first_id")
+    weeks = running_offset(checkpointed(weeks), "_slots", key, "_first_id")
     prices = products.select("product_id", "unit_price")
     w = weeks.join(prices, "product_id", "inner")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfwise import schemas
 from shelfwise.functions.checks import rule_counts, unpivot_row
 from shelfwise.functions.columns import category_key, count_if, is_blank, parse_decimal
+from shelfwise.functions.joins import lookup_side
 from shelfwise.operators.cleaning import canonical_categories, drop_exact_duplicates
 from shelfwise.sources.tables import Tables
 
@@ -64,7 +65,7 @@ def check_dimensions(t: Tables) -> DataFrame:
 def check_relationships(t: Tables) -> DataFrame:
     """Ledger rows (after repeat removal) with unknown ids or disagreeing with the product master."""
     d = drop_exact_duplicates(t.ledger).withColumn("_cat_key", category_key("category"))
-    cats = F.broadcast(canonical_categories(t.products))
+    cats = lookup_side(canonical_categories(t.products))
     p = t.products.select(F.col("product_id").alias("_p"), F.col("supplier_id").alias("_ps"),
                           F.col("category").alias("_pc"))
     s = t.small_stores.select(F.col("store_id").alias("_s"))
@@ -268,7 +269,7 @@ def approx_iqr_outliers(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
 def profile_category_spellings(raw: DataFrame, products: DataFrame) -> DataFrame:
     """Each raw category spelling (exact text, NULL its own group) with its canonical value."""
     by = raw.groupBy("category").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    cats = F.broadcast(canonical_categories(products))
+    cats = lookup_side(canonical_categories(products))
     return (
         by.withColumn("_cat_key", category_key("category"))
         .join(cats, "_cat_key", "left")

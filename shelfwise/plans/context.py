@@ -18,10 +18,16 @@ from shelfwise.sources.tables import Tables
 
 
 class Context:
-    def __init__(self, spark: SparkSession, data_dir: str, tables: Tables | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, tables: Tables | None = None,
+                 clean: DataFrame | None = None, sales: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.t = tables if tables is not None else Tables.load(spark, data_dir)
+        # Stored tables, when given, replace their recomputation from source.
+        if clean is not None:
+            self.__dict__["clean"] = clean
+        if sales is not None:
+            self.__dict__["sales"] = sales
 
     @cached_property
     def screened_ledger(self) -> DataFrame:

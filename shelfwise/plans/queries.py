@@ -18,8 +18,11 @@ from shelfwise.operators import (
     ledger,
     orders,
     quality,
+    star,
 )
+from shelfwise.plans import jobs
 from shelfwise.plans.context import Context
+from shelfwise.session import run_dir
 
 
 # ---------------------------------------------------------------- cleaning
@@ -408,3 +411,100 @@ def high_risk_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_forecast_vs_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Context(spark, data_dir)
     return alerts.top_forecast_vs_stock(c.alerts, c.t.products)
+
+
+# ---------------------------------------------------------------- KPI checks and highlights
+def reconcile_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.reconcile_kpis(Context(spark, data_dir))
+
+
+def business_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    k = jobs.kpi_tables(c)
+    return kpis.business_highlights(k["product_kpis"], k["category_kpis"], k["region_kpis"],
+                                    k["store_kpis"], k["supplier_kpis"], k["monthly_kpis"], c.sales)
+
+
+# ---------------------------------------------------------------- star schema
+def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return star.sales_fact(c.sales, c.t.small_stores, c.t.products, c.t.small_suppliers)
+
+
+def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return star.date_dimension(c.sales, c.clean, alerts.naive_next_week(c.complete_panel))
+
+
+def sales_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star.sales_measures(sales_fact(spark, data_dir))
+
+
+def inventory_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return star.inventory_measures(c.clean, c.t.small_stores, c.t.products)
+
+
+def alert_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return star.alert_measures(c.alerts, c.t.products)
+
+
+def supplier_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return star.supplier_measures(c.t.suppliers, c.t.products)
+
+
+def forecast_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return star.forecast_measures(c.holdout, c.t.small_stores, c.t.products)
+
+
+def sliced_mom_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star.sliced_mom_growth(sales_fact(spark, data_dir), date_dimension(spark, data_dir))
+
+
+def latest_complete_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    dates = date_dimension(spark, data_dir)
+    return star.latest_complete_month_growth(
+        star.sliced_mom_growth(sales_fact(spark, data_dir), dates), dates)
+
+
+def reconcile_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    sfact = star.sales_fact(c.sales, c.t.small_stores, c.t.products, c.t.small_suppliers)
+    return star.reconcile_star_schema(sfact, c.sales, kpis.overall_totals(c.sales, c.fact), c.clean,
+                                      c.t.products, c.snapshot, c.holdout, c.panel, c.alerts)
+
+
+# ---------------------------------------------------------------- stages that store tables
+def ingest_raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.ingest_raw_ledger(spark, data_dir, run_dir(spark, "ingest_raw_ledger"))
+
+
+def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.publish_tables(spark, data_dir, run_dir(spark, "publish_tables"))
+
+
+def reconcile_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.reconcile_control_totals(spark, data_dir, run_dir(spark, "reconcile_control_totals"))
+
+
+def dataset_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.dataset_diff(spark, data_dir, run_dir(spark, "dataset_diff"))
+
+
+def business_query_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.business_query_run(spark, data_dir, run_dir(spark, "business_query_run"))
+
+
+def export_kpi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.export_kpi_tables(spark, data_dir, run_dir(spark, "export_kpi_tables"))
+
+
+def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.publish_star_schema(spark, data_dir, run_dir(spark, "publish_star_schema"))
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.full_refresh(spark, data_dir, run_dir(spark, "full_refresh"))

@@ -5,9 +5,9 @@ table: ``stores``, ``suppliers``, ``products``, ``inventory_ledger`` and
 ``order_lines``.  Reading with a declared schema means a type change in the
 export fails the read instead of silently changing results downstream.
 
-``small`` marks the masters that do not grow with the data (stores,
-suppliers); joins broadcast them.  ``products`` grows with the data, so its
-joins are left to Spark's size-checked broadcast threshold and AQE.
+``small_stores`` and ``small_suppliers`` are the masters that do not grow
+with the data; like ``products`` (which does) they are joined as lookup
+sides whose broadcast Spark decides against its size threshold.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise import schemas
-from shelfwise.functions.joins import bounded_broadcast
+from shelfwise.functions.joins import lookup_side
 
 
 def _path(data_dir: str, name: str) -> str:
@@ -58,10 +58,10 @@ class Tables:
 
     @cached_property
     def small_stores(self) -> DataFrame:
-        """Stores as a join side, broadcast when its checked size allows."""
-        return bounded_broadcast(self.stores)
+        """Stores as a lookup join side."""
+        return lookup_side(self.stores)
 
     @cached_property
     def small_suppliers(self) -> DataFrame:
-        """Suppliers as a join side, broadcast when its checked size allows."""
-        return bounded_broadcast(self.suppliers)
+        """Suppliers as a lookup join side."""
+        return lookup_side(self.suppliers)
