@@ -508,3 +508,28 @@ def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.full_refresh(spark, data_dir, run_dir(spark, "full_refresh"))
+
+
+# ---------------------------------------------------------------- further reports
+def quarantined_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    from pyspark.sql import functions as F
+
+    from shelfwise import schemas
+
+    return c.screened_orders.where(F.col("reason").isNotNull()).select(
+        *schemas.SALES_COLUMNS, "reason")
+
+
+def order_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.order_load_report(Context(spark, data_dir).t)
+
+
+def demand_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return forecast.demand_mismatches(c.clean, c.sales)
+
+
+def check_alert_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return alerts.check_alert_inputs(c.snapshot, c.complete_panel, c.t.suppliers)
