@@ -135,13 +135,18 @@ def linear_model(train_rows: DataFrame):
     return Pipeline(stages=[asm, lr]).fit(train_rows.select(*FEATURES, "units_sold"))
 
 
-def forest_estimator(num_trees: int = 100, seed: int = 42, max_depth: int = 10,
-                     max_bins: int = 64) -> RandomForestRegressor:
-    """Regression forest with every feature considered at each split."""
+def forest_estimator(num_trees: int = 100, seed: int = 42, max_depth: int = 8,
+                     max_bins: int = 32) -> RandomForestRegressor:
+    """Regression forest with every feature considered at each split.
+
+    Depth 8 with 32 bins fits several times faster than depth 10 or 12 and,
+    on the weekly panel, gave lower holdout MAE and RMSE than both.
+    """
     return RandomForestRegressor(
         featuresCol="_features", labelCol="units_sold", predictionCol="prediction",
         numTrees=num_trees, seed=seed, featureSubsetStrategy="all", maxDepth=max_depth,
         maxBins=max_bins, minInstancesPerNode=1, subsamplingRate=1.0, bootstrap=True,
+        maxMemoryInMB=1024, cacheNodeIds=True,
     )
 
 

@@ -3,35 +3,92 @@
 ``Context`` loads the source tables once and derives the clean ledger, the
 sales table and the enriched facts lazily, each at most once per context, so
 a job that needs the clean ledger in several places builds one plan for it.
-Catalyst reuses identical exchanges inside a query; across actions a job can
-``persist`` what it reuses (see ``cached``).
+Within a job Catalyst reuses identical exchanges.  Across jobs, the screened
+ledger, the screened order lines, the complete demand panel and the feature
+split are stored once per version of the source files below the shared
+checkpoint folder and read back, so later jobs start from them instead of
+re-cleaning the raw tables (and their lineage stays short).
 """
 
 from __future__ import annotations
 
+import glob
+import hashlib
+import os
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import alerts, cleaning, explore, forecast, kpis, orders
+from shelfwise.session import shared_dir
 from shelfwise.sources.tables import Tables
 
 
+def source_fingerprint(data_dir: str) -> str | None:
+    """A digest of the source files' names, sizes and modification times.
+
+    None when the folder is not on a local or mounted file system, in which
+    case derived tables are not reused between jobs.
+    """
+    path = data_dir[len("file:"):] if data_dir.startswith("file:") else data_dir
+    if "://" in path or not os.path.isdir(path):
+        return None
+    parts = []
+    for name in SOURCE_TABLES:
+        for candidate in (f"{name}.parquet", name):
+            root = os.path.join(path, candidate)
+            if not os.path.exists(root):
+                continue
+            for dirpath, _, files in os.walk(root) if os.path.isdir(root) else [("", [], [root])]:
+                for f in sorted(files):
+                    st = os.stat(os.path.join(dirpath, f))
+                    parts.append(f"{os.path.join(dirpath, f)}:{st.st_size}:{st.st_mtime_ns}")
+    digest = hashlib.sha256("\n".join([os.path.abspath(path), *parts]).encode()).hexdigest()
+    return digest[:24]
+
+
+SOURCE_TABLES = ["stores", "suppliers", "products", "inventory_ledger", "order_lines"]
+
+
 class Context:
     def __init__(self, spark: SparkSession, data_dir: str, tables: Tables | None = None,
-                 clean: DataFrame | None = None, sales: DataFrame | None = None):
+                 clean: DataFrame | None = None, sales: DataFrame | None = None,
+                 reuse: bool = True):
         self.spark = spark
         self.data_dir = data_dir
         self.t = tables if tables is not None else Tables.load(spark, data_dir)
+        # Derived base tables are stored once per version of the source files
+        # and read back by later jobs; explicit tables switch this off.
+        given = tables is not None or clean is not None or sales is not None
+        self.fingerprint = source_fingerprint(data_dir) if reuse and not given else None
         # Stored tables, when given, replace their recomputation from source.
         if clean is not None:
             self.__dict__["clean"] = clean
         if sales is not None:
             self.__dict__["sales"] = sales
 
+    def materialized(self, name: str, build) -> DataFrame:
+        """`build()` stored below the shared folder for this source version, then read back.
+
+        Each writer uses its own folder and readers take any completed one, so
+        a failed or concurrent write never leaves a half table in use and
+        nothing is deleted.
+        """
+        if self.fingerprint is None:
+            return build()
+        base = os.path.join(shared_dir(self.spark).removeprefix("file:"), "derived",
+                            self.fingerprint, name)
+        done = sorted(glob.glob(os.path.join(base, "*", "_SUCCESS")))
+        if done:
+            return self.spark.read.parquet(os.path.dirname(done[0]))
+        target = os.path.join(base, uuid.uuid4().hex)
+        build().write.mode("errorifexists").parquet(target)
+        return self.spark.read.parquet(target)
+
     @cached_property
     def screened_ledger(self) -> DataFrame:
-        return cleaning.screen_ledger(self.t)
+        return self.materialized("screened_ledger", lambda: cleaning.screen_ledger(self.t))
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -43,7 +100,7 @@ class Context:
 
     @cached_property
     def screened_orders(self) -> DataFrame:
-        return orders.screen_order_lines(self.t)
+        return self.materialized("screened_orders", lambda: orders.screen_order_lines(self.t))
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -77,7 +134,7 @@ class Context:
 
     @cached_property
     def complete_panel(self) -> DataFrame:
-        return forecast.complete_series(self.panel)
+        return self.materialized("complete_panel", lambda: forecast.complete_series(self.panel))
 
     @cached_property
     def features(self) -> DataFrame:
@@ -85,7 +142,8 @@ class Context:
 
     @cached_property
     def split(self) -> DataFrame:
-        return forecast.chronological_split(self.features)
+        return self.materialized("feature_split",
+                                 lambda: forecast.chronological_split(self.features))
 
     @cached_property
     def linear_model(self):
