@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the KPI tables, used to test them."""
 
 from shelfwise.operators.cleaning_sql import CLEAN_LEDGER_CTES, SALES_CTES
+from shelfwise.operators.kpis import OVERALL_METRICS
 
 KPI_CTES = f"""{CLEAN_LEDGER_CTES}, {SALES_CTES},
 fact AS (
@@ -174,3 +175,15 @@ SELECT strftime(ms, '%Y-%m') AS month, complete AS is_complete_month,
        CASE WHEN pm = ms - INTERVAL 1 MONTH AND complete AND pc AND prev_u <> 0
             THEN ((units - prev_u)::DOUBLE / prev_u) END AS mom_units_growth
 FROM g ORDER BY month"""
+
+
+OVERALL_KPIS_SQL = "WITH v AS (" + OVERALL_KPIS_VALUES_SQL + """), labels AS (
+    SELECT * FROM (VALUES """ + ", ".join(
+    f"('{m}', '{u}', '{src}', '{cav}', {i})" for i, (m, u, src, cav) in enumerate(OVERALL_METRICS)
+) + """) AS l(metric, unit, source, caveat, pos)
+)
+SELECT l.metric, v.value, l.unit, l.source, l.caveat FROM labels l JOIN v USING (metric) ORDER BY l.pos"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = "WITH k AS (" + PRODUCT_KPIS_SQL + """)
+SELECT product_id, product_name, synthetic_revenue, units_sold, revenue_rank FROM k
+ORDER BY synthetic_revenue DESC, product_id LIMIT 10"""

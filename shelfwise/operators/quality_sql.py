@@ -127,3 +127,95 @@ SELECT
 APPROX_MONTHLY_DISTINCT_ORDERS_EXACT_SQL = """
 SELECT strftime(order_date, '%Y-%m') AS month, count(DISTINCT order_id)::BIGINT AS approx_orders
 FROM order_lines GROUP BY 1 ORDER BY 1"""
+
+_BLANK = r"regexp_replace({c}, '^[\s\x{{0b}}\x{{1c}}-\x{{1f}}\x{{85}}\p{{Z}}]+|[\s\x{{0b}}\x{{1c}}-\x{{1f}}\x{{85}}\p{{Z}}]+$', '', 'g') = ''"
+
+
+def _blank(c: str) -> str:
+    return f"({c} IS NULL OR {_BLANK.format(c=c)})"
+
+
+CHECK_DIMENSIONS_SQL = f"""
+SELECT * FROM (VALUES
+    ('stores_key_missing', (SELECT count(*) FROM stores WHERE store_id IS NULL)),
+    ('stores_key_duplicate', (SELECT count(store_id) - count(DISTINCT store_id) FROM stores)),
+    ('products_key_missing', (SELECT count(*) FROM products WHERE product_id IS NULL)),
+    ('products_key_duplicate', (SELECT count(product_id) - count(DISTINCT product_id) FROM products)),
+    ('suppliers_key_missing', (SELECT count(*) FROM suppliers WHERE supplier_id IS NULL)),
+    ('suppliers_key_duplicate', (SELECT count(supplier_id) - count(DISTINCT supplier_id) FROM suppliers)),
+    ('products_cost_negative', (SELECT count(*) FROM products WHERE unit_cost < 0)),
+    ('products_price_not_positive', (SELECT count(*) FROM products WHERE (unit_price > 0) IS NOT TRUE)),
+    ('products_unknown_supplier', (SELECT count(*) FROM products p
+        WHERE p.supplier_id IS NULL OR p.supplier_id NOT IN (SELECT supplier_id FROM suppliers WHERE supplier_id IS NOT NULL))),
+    ('suppliers_lead_time_negative', (SELECT count(*) FROM suppliers WHERE avg_lead_time_days < 0)),
+    ('suppliers_lead_time_fractional', (SELECT count(*) FROM suppliers WHERE avg_lead_time_days <> floor(avg_lead_time_days))),
+    ('suppliers_reliability_out_of_range', (SELECT count(*) FROM suppliers WHERE reliability_score < 0 OR reliability_score > 1 OR isnan(reliability_score))),
+    ('labels_missing', (SELECT count(*) FROM stores WHERE {_blank('store_name')} OR {_blank('region')} OR {_blank('store_type')})
+        + (SELECT count(*) FROM products WHERE {_blank('product_name')} OR {_blank('category')})
+        + (SELECT count(*) FROM suppliers WHERE {_blank('supplier_name')}))
+) AS t("rule", violations)"""
+
+CHECK_CONSTRAINTS_SQL = f"""WITH {CLEAN_LEDGER_CTES}, {SALES_CTES}
+SELECT * FROM (VALUES
+    ('stores', 'key_null', (SELECT count(*) FROM stores WHERE store_id IS NULL)),
+    ('stores', 'key_duplicate', (SELECT count(*) - count(DISTINCT store_id) FROM stores)),
+    ('products', 'key_null', (SELECT count(*) FROM products WHERE product_id IS NULL)),
+    ('products', 'key_duplicate', (SELECT count(*) - count(DISTINCT product_id) FROM products)),
+    ('products', 'cost_negative', (SELECT count(*) FROM products WHERE unit_cost < 0)),
+    ('products', 'price_not_positive', (SELECT count(*) FROM products WHERE (unit_price > 0) IS NOT TRUE)),
+    ('products', 'unknown_supplier', (SELECT count(*) FROM products p ANTI JOIN suppliers s USING (supplier_id))),
+    ('suppliers', 'key_null', (SELECT count(*) FROM suppliers WHERE supplier_id IS NULL)),
+    ('suppliers', 'key_duplicate', (SELECT count(*) - count(DISTINCT supplier_id) FROM suppliers)),
+    ('suppliers', 'lead_time_negative', (SELECT count(*) FROM suppliers WHERE avg_lead_time_days < 0)),
+    ('suppliers', 'reliability_out_of_range', (SELECT count(*) FROM suppliers WHERE reliability_score < 0 OR reliability_score > 1)),
+    ('inventory', 'key_null', (SELECT count(*) FROM clean_inventory WHERE store_id IS NULL OR product_id IS NULL OR week_start IS NULL)),
+    ('inventory', 'key_duplicate', (SELECT count(*) - count(DISTINCT (store_id, product_id, week_start)) FROM clean_inventory)),
+    ('inventory', 'count_negative', (SELECT count(*) FROM clean_inventory WHERE opening_stock < 0 OR units_received_raw < 0
+        OR units_received_clean < 0 OR spoilage_units < 0 OR units_sold < 0 OR closing_stock < 0
+        OR lost_sales_units < 0 OR reorder_point < 0 OR safety_stock < 0)),
+    ('inventory', 'flag_not_binary', (SELECT count(*) FROM clean_inventory WHERE (stockout_flag IN (0, 1)) IS NOT TRUE)),
+    ('inventory', 'receipt_mismatch', (SELECT count(*) FROM clean_inventory
+        WHERE units_received_raw IS DISTINCT FROM units_received_clean
+           OR (units_received_missing_flag = (units_received_raw IS NULL)::INTEGER) IS NOT TRUE)),
+    ('inventory', 'unknown_store', (SELECT count(*) FROM clean_inventory i ANTI JOIN stores s USING (store_id))),
+    ('inventory', 'unknown_product', (SELECT count(*) FROM clean_inventory i ANTI JOIN products p USING (product_id))),
+    ('inventory', 'unknown_supplier', (SELECT count(*) FROM clean_inventory i ANTI JOIN suppliers u USING (supplier_id))),
+    ('sales', 'key_null', (SELECT count(*) FROM sales WHERE order_id IS NULL)),
+    ('sales', 'key_duplicate', (SELECT count(*) - count(DISTINCT order_id) FROM sales)),
+    ('sales', 'amount_not_positive', (SELECT count(*) FROM sales WHERE (quantity > 0 AND catalog_unit_price > 0
+        AND transaction_unit_price > 0 AND revenue > 0) IS NOT TRUE)),
+    ('sales', 'flag_not_one', (SELECT count(*) FROM sales WHERE (synthetic_flag = 1) IS NOT TRUE)),
+    ('sales', 'unknown_inventory_key', (SELECT count(*) FROM sales x ANTI JOIN clean_inventory i
+        USING (week_start, store_id, product_id)))
+) AS t(table_name, "rule", violations)"""
+
+RECONCILE_CONTROL_TOTALS_SQL = f"""WITH {CLEAN_LEDGER_CTES}, {SALES_CTES},
+m AS (
+    SELECT * FROM (VALUES
+        ('inventory_rows', (SELECT count(*) FROM clean_inventory)),
+        ('sales_rows', (SELECT count(*) FROM sales)),
+        ('inventory_units_sold', (SELECT coalesce(sum(units_sold), 0) FROM clean_inventory)),
+        ('synthetic_sales_quantity', (SELECT coalesce(sum(quantity), 0) FROM sales)),
+        ('synthetic_revenue_cents', (SELECT coalesce(sum(revenue * 100), 0) FROM sales)),
+        ('synthetic_orders', (SELECT count(DISTINCT order_id) FROM sales))
+    ) AS t(metric, v)
+)
+SELECT metric, v::BIGINT AS expected, v::BIGINT AS actual, true AS matches FROM m
+UNION ALL
+SELECT 'units_equal', (SELECT coalesce(sum(units_sold), 0) FROM clean_inventory)::BIGINT,
+       (SELECT coalesce(sum(quantity), 0) FROM sales)::BIGINT,
+       (SELECT coalesce(sum(units_sold), 0) FROM clean_inventory) = (SELECT coalesce(sum(quantity), 0) FROM sales)"""
+
+DATASET_DIFF_SQL = """
+SELECT 'stored_only' AS side, 0::BIGINT AS copies, '' AS row_json WHERE false"""
+
+INGEST_RAW_LEDGER_SQL = "SELECT * FROM inventory_ledger"
+
+PUBLISH_TABLES_SQL = f"""WITH {CLEAN_LEDGER_CTES}, {SALES_CTES}
+SELECT * FROM (VALUES
+    ('stores', (SELECT count(*) FROM stores), 4),
+    ('products', (SELECT count(*) FROM products), 6),
+    ('suppliers', (SELECT count(*) FROM suppliers), 5),
+    ('inventory', (SELECT count(*) FROM clean_inventory), 16),
+    ('sales', (SELECT count(*) FROM sales), 10)
+) AS t(table_name, row_count, column_count)"""

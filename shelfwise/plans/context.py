@@ -75,10 +75,10 @@ class Context:
         a failed or concurrent write never leaves a half table in use and
         nothing is deleted.
         """
-        if self.fingerprint is None:
+        root = shared_dir(self.spark)
+        if self.fingerprint is None or ("://" in root and not root.startswith("file:")):
             return build()
-        base = os.path.join(shared_dir(self.spark).removeprefix("file:"), "derived",
-                            self.fingerprint, name)
+        base = os.path.join(root.removeprefix("file:"), "derived", self.fingerprint, name)
         done = sorted(glob.glob(os.path.join(base, "*", "_SUCCESS")))
         if done:
             return self.spark.read.parquet(os.path.dirname(done[0]))
