@@ -12,6 +12,7 @@ re-cleaning the raw tables (and their lineage stays short).
 
 from __future__ import annotations
 
+import functools
 import glob
 import hashlib
 import os
@@ -44,8 +45,21 @@ def source_fingerprint(data_dir: str) -> str | None:
                 for f in sorted(files):
                     st = os.stat(os.path.join(dirpath, f))
                     parts.append(f"{os.path.join(dirpath, f)}:{st.st_size}:{st.st_mtime_ns}")
-    digest = hashlib.sha256("\n".join([os.path.abspath(path), *parts]).encode()).hexdigest()
-    return digest[:24]
+    digest = hashlib.sha256("\n".join([os.path.abspath(path), code_digest(), *parts]).encode())
+    return digest.hexdigest()[:24]
+
+
+@functools.cache
+def code_digest() -> str:
+    """A digest of this package's source, so a code change never reuses older derived tables."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    h = hashlib.sha256()
+    for dirpath, _, files in sorted(os.walk(root)):
+        for f in sorted(files):
+            if f.endswith(".py"):
+                with open(os.path.join(dirpath, f), "rb") as fh:
+                    h.update(f.encode() + b"\0" + fh.read())
+    return h.hexdigest()
 
 
 SOURCE_TABLES = ["stores", "suppliers", "products", "inventory_ledger", "order_lines"]
