@@ -238,18 +238,15 @@ def _iqr_profile(raw: DataFrame, quartiles) -> DataFrame:
         iqr = q3 - q1
         return count_if((F.col(c) < q1 - 1.5 * iqr) | (F.col(c) > q3 + 1.5 * iqr))
 
-    counts = j.agg(*[out(c).alias(c) for c in schemas.LEDGER_COUNTS])
-    rows = []
-    for i, c in enumerate(schemas.LEDGER_COUNTS):
-        rows.append(flat.crossJoin(counts.select(F.col(c).alias("_o"))).select(
-            F.lit(c).alias("field"), F.col(f"{c}.mn").alias("min_value"),
-            F.col(f"{c}.mx").alias("max_value"), F.col(f"{c}.q1").alias("q1"),
-            F.col(f"{c}.q3").alias("q3"), F.col("_o").cast("bigint").alias("outliers"),
-            F.lit(i).alias("_i")))
-    res = rows[0]
-    for r in rows[1:]:
-        res = res.unionByName(r)
-    return res.orderBy("_i").drop("_i")
+    counts = j.agg(*[out(c).alias(f"_o_{c}") for c in schemas.LEDGER_COUNTS])
+    # Both sides are one row: one row of all statistics, exploded into a row per column.
+    rows = [
+        F.struct(F.lit(c).alias("field"), F.col(f"{c}.mn").alias("min_value"),
+                 F.col(f"{c}.mx").alias("max_value"), F.col(f"{c}.q1").alias("q1"),
+                 F.col(f"{c}.q3").alias("q3"), F.col(f"_o_{c}").cast("bigint").alias("outliers"))
+        for c in schemas.LEDGER_COUNTS
+    ]
+    return flat.crossJoin(counts).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
 def profile_iqr_outliers(raw: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@
 sales table and the enriched facts lazily, each at most once per context, so
 a job that needs the clean ledger in several places builds one plan for it.
 Within a job Catalyst reuses identical exchanges.  Across jobs, the screened
-ledger, the screened order lines, the complete demand panel and the feature
-split are stored once per version of the source files below the shared
+ledger, the lenient ledger, the screened order lines, the complete demand
+panel and the feature split are stored once per version of the source files below the shared
 checkpoint folder and read back, so later jobs start from them instead of
 re-cleaning the raw tables (and their lineage stays short).
 """
@@ -110,7 +110,8 @@ class Context:
 
     @cached_property
     def lenient(self) -> DataFrame:
-        return cleaning.clean_inventory_lenient(self.t.ledger)
+        return self.materialized("lenient_ledger",
+                                 lambda: cleaning.clean_inventory_lenient(self.t.ledger))
 
     @cached_property
     def screened_orders(self) -> DataFrame:
