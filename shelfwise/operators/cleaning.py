@@ -12,7 +12,7 @@ unknown_product, unknown_supplier, master_mismatch, conflicting_key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
@@ -96,7 +96,17 @@ def screen_ledger(t: Tables) -> DataFrame:
         .join(stores, parsed["store_id"] == stores["_s_id"], "left")
         .join(sups, parsed["supplier_id"] == sups["_u_id"], "left")
     )
-    conflict = F.count(F.lit(1)).over(Window.partitionBy("store_id", "product_id", "_week"))
+    # Keys shared by two or more distinct rows.  An aggregate with map-side
+    # combining (not a window) so one hot key never lands whole in one task;
+    # the result is tiny in practice and joins back null-safely (an
+    # unparsable week groups with the other unparsable weeks of its series).
+    shared = (
+        parsed.groupBy("store_id", "product_id", "_week")
+        .agg(F.count(F.lit(1)).alias("_key_rows"))
+        .where(F.col("_key_rows") > 1)
+        .select(F.col("store_id").alias("_k_store"), F.col("product_id").alias("_k_product"),
+                F.col("_week").alias("_k_week"), "_key_rows")
+    )
     reason = (
         F.when(F.col("_week").isNull(), "invalid_date")
         .when(~is_monday("_week"), "not_monday")
@@ -114,10 +124,14 @@ def screen_ledger(t: Tables) -> DataFrame:
             ),
             "master_mismatch",
         )
-        .when(F.col("_key_rows") > 1, "conflicting_key")
+        .when(F.coalesce(F.col("_key_rows"), F.lit(1)) > 1, "conflicting_key")
     )
+    on_key = (joined["store_id"].eqNullSafe(shared["_k_store"])
+              & joined["product_id"].eqNullSafe(shared["_k_product"])
+              & joined["_week"].eqNullSafe(shared["_k_week"]))
     return (
-        joined.withColumn("_key_rows", conflict)
+        joined.join(shared, on_key, "left")
+        .drop("_k_store", "_k_product", "_k_week")
         .withColumn("reason", reason)
         .withColumnRenamed("_canonical_category", "_category")
         .drop("_cat_key", "_p_id", "_p_supplier", "_p_category", "_s_id", "_u_id", "_count_bad")
