@@ -106,3 +106,26 @@ SELECT i.supplier_id, s.supplier_name, count(*)::BIGINT AS inventory_rows,
            AS stockout_rate_pct
 FROM clean_inventory i JOIN suppliers s ON s.supplier_id = i.supplier_id
 GROUP BY i.supplier_id, s.supplier_name ORDER BY stockout_rate_pct DESC, i.supplier_id"""
+
+# The eighteen queries in run order, for the row-count report.
+RUN_ORDER = [
+    ("monthly_revenue", MONTHLY_REVENUE_SQL), ("monthly_orders", MONTHLY_ORDERS_SQL),
+    ("monthly_units", MONTHLY_UNITS_SQL), ("product_sales_ranking", PRODUCT_SALES_RANKING_SQL),
+    ("category_sales_ranking", CATEGORY_SALES_RANKING_SQL),
+    ("region_sales_ranking", REGION_SALES_RANKING_SQL),
+    ("monthly_revenue_growth", MONTHLY_REVENUE_GROWTH_SQL),
+    ("latest_inventory_level", LATEST_INVENTORY_LEVEL_SQL), ("stockout_rate", STOCKOUT_RATE_SQL),
+    ("below_reorder_point", BELOW_REORDER_POINT_SQL), ("below_safety_stock", BELOW_SAFETY_STOCK_SQL),
+    ("latest_units_by_region", LATEST_UNITS_BY_REGION_SQL),
+    ("latest_units_by_category", LATEST_UNITS_BY_CATEGORY_SQL),
+    ("monthly_ledger_units", MONTHLY_LEDGER_UNITS_SQL),
+    ("supplier_product_count", SUPPLIER_PRODUCT_COUNT_SQL),
+    ("supplier_lead_time", SUPPLIER_LEAD_TIME_SQL), ("supplier_reliability", SUPPLIER_RELIABILITY_SQL),
+    ("supplier_stockout_rate", SUPPLIER_STOCKOUT_RATE_SQL),
+]
+
+BUSINESS_QUERY_RUN_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i}::INTEGER AS position, '{name}' AS query, "
+    f"(SELECT count(*) FROM ({sql}))::BIGINT AS rows"
+    for i, (name, sql) in enumerate(RUN_ORDER, start=1)
+) + "\nORDER BY position"

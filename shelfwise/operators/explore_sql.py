@@ -94,3 +94,24 @@ FORECAST_MAPE_SQL = f"""{_F}
 SELECT b.product_id,
        (SELECT 100 * avg(abs(actual - forecast) / actual) FILTER (WHERE actual <> 0) FROM moving) AS mape_pct
 FROM best b"""
+
+SUPPLY_CHAIN_SUMMARY_SQL = f"""WITH {FLAT_CTES},
+totals AS (
+    SELECT (sum(stockout_flag) * 100.0 / count(stockout_flag))::DOUBLE AS rate,
+           sum(lost_sales_value)::DECIMAL(18,2) AS lost, sum(spoilage_cost)::DECIMAL(18,2) AS spoil
+    FROM flat
+),
+br AS ({STOCKOUT_BREAKDOWN_SQL}),
+wc AS (SELECT member, stockout_rate_pct FROM br WHERE dimension = 'category' AND stockout_rate_pct IS NOT NULL
+       ORDER BY stockout_rate_pct DESC, member LIMIT 1),
+wr AS (SELECT member FROM br WHERE dimension = 'region' AND stockout_rate_pct IS NOT NULL
+       ORDER BY stockout_rate_pct DESC, member LIMIT 1),
+cr AS ({SUPPLIER_STOCKOUT_CORRELATION_SQL}),
+mp AS ({FORECAST_MAPE_SQL})
+SELECT 100 - t.rate AS fill_rate_pct, t.rate AS stockout_rate_pct, t.lost AS total_lost_sales_value,
+       t.spoil AS total_spoilage_cost, (SELECT member FROM wc) AS worst_category,
+       (SELECT stockout_rate_pct FROM wc) AS worst_category_stockout_pct,
+       (SELECT member FROM wr) AS worst_region, cr.lead_time_stockout_corr, cr.reliability_stockout_corr,
+       (SELECT p.product_name FROM products p JOIN best b USING (product_id)) AS example_product_name,
+       (SELECT mape_pct FROM mp) AS mape_pct
+FROM totals t, cr"""
