@@ -48,17 +48,22 @@ def demand_mismatches(clean: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def check_panel(panel: DataFrame) -> DataFrame:
-    """Series that break the complete, unique Monday grid (empty for a perfect panel)."""
+    """Series that break the complete, unique Monday grid (empty for a perfect panel).
+
+    Rows are first counted per (series, date), then per series, so every
+    measure is a plain sum with map-side combining (no distinct aggregates).
+    """
     rng = F.broadcast(panel.agg(F.min("date").alias("_lo"), F.max("date").alias("_hi")))
-    j = panel.crossJoin(rng)
+    per_date = panel.groupBy(*SERIES, "date").agg(F.count(F.lit(1)).alias("_n"))
+    j = per_date.crossJoin(rng)
     on_grid = ((F.datediff("date", "_lo") % 7 == 0) & (F.col("date") >= F.col("_lo"))
                & (F.col("date") <= F.col("_hi")))
     per = j.groupBy(*SERIES).agg(
-        F.count_distinct("date").cast("bigint").alias("weeks_present"),
-        F.count_distinct(F.when(on_grid, F.col("date"))).alias("_covered"),
-        (F.count(F.lit(1)) - F.count_distinct("date")).cast("bigint").alias("duplicate_keys"),
-        count_if(~is_monday("date")).alias("non_monday"),
-        F.first((F.datediff("_hi", "_lo") / 7 + 1).cast("bigint")).alias("_weeks"),
+        F.count(F.lit(1)).cast("bigint").alias("weeks_present"),
+        count_if(on_grid).alias("_covered"),
+        F.sum(F.col("_n") - 1).cast("bigint").alias("duplicate_keys"),
+        F.sum(F.when(~is_monday("date"), F.col("_n")).otherwise(0)).cast("bigint").alias("non_monday"),
+        F.max((F.datediff("_hi", "_lo") / 7 + 1).cast("bigint")).alias("_weeks"),
     )
     out = per.select(
         *SERIES, "weeks_present",

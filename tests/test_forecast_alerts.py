@@ -118,3 +118,17 @@ def test_recent_average_includes_latest_week(spark):
            alerts.recent_average_demand(_panel(spark, lambda s, i: (1 if s == "S1" else 101) + i))
            .collect()}
     assert avg == {"S1": 33.5, "S2": 133.5}
+
+
+def test_check_panel_lists_broken_series(spark):
+    rows = [(START + dt.timedelta(days=7 * i), "S1", "P1", 1) for i in range(4)]
+    rows += [(START + dt.timedelta(days=7 * i), "S2", "P1", 1) for i in (0, 1, 3)]  # a gap
+    rows += [(START + dt.timedelta(days=7 * i), "S3", "P1", 1) for i in range(4)]
+    rows += [(START, "S3", "P1", 2), (START + dt.timedelta(days=9), "S3", "P1", 1)]  # a repeat, a Wednesday
+    panel = spark.createDataFrame(rows, "date date, store_id string, product_id string, units_sold bigint")
+    got = {r.store_id: r for r in forecast.check_panel(panel).collect()}
+    assert set(got) == {"S2", "S3"}
+    assert (got["S2"].weeks_present, got["S2"].weeks_missing) == (3, 1)
+    assert (got["S3"].weeks_present, got["S3"].weeks_missing) == (5, 0)
+    assert (got["S3"].duplicate_keys, got["S3"].non_monday) == (1, 1)
+    assert forecast.complete_series(panel).select("store_id").distinct().collect()[0].store_id == "S1"
