@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from shelfwise import schemas
 from shelfwise.functions.ranking import rank_desc
