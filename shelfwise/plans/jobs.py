@@ -207,7 +207,14 @@ def export_kpi_tables(spark: SparkSession, data_dir: str, out_dir: str, strict:
                       ctx: Context | None = None) -> DataFrame:
     """Compute, cross-check and export the KPI tables; returns the formatted headline table."""
     c = ctx if ctx is not None else Context(spark, data_dir)
-    tables = kpi_tables(c)
+    computed = kpi_tables(c)
+    # Each KPI table is computed once and stored; the cross-checks and the
+    # text exports read the stored copies.
+    tables = {}
+    for name, df in computed.items():
+        path = _p(out_dir, f"kpi_tables/{name}")
+        sinks.write_table(df, path)
+        tables[name] = sinks.read_table(spark, path)
     checks = reconcile_kpis(c, tables)
     sinks.write_table(checks, _p(out_dir, "kpi_checks"))
     failed = sinks.read_table(spark, _p(out_dir, "kpi_checks")).where(~F.col("passed"))
@@ -219,7 +226,7 @@ def export_kpi_tables(spark: SparkSession, data_dir: str, out_dir: str, strict:
         text = (kpis.format_overall_kpis(df) if name == "overall_kpis"
                 else kpis.format_kpi_table(df))
         sinks.write_csv(text, _p(out_dir, f"kpi/{name}"))
-    return kpis.format_overall_kpis(tables["overall_kpis"])
+    return kpis.format_overall_kpis(computed["overall_kpis"])
 
 
 # ---------------------------------------------------------------- forecasting and alerts
