@@ -110,22 +110,28 @@ class Rollup:
 
     `period_of` gives a line's period key (the partition column of the
     rollup), `week_range` the first and last week_start whose lines can fall
-    in a period (for partition pruning of the accepted lines), and `deadline`
-    the time from which a line of that period counts as late.
+    in a period (for partition pruning of the accepted lines), and
+    `period_deadline` the time from which a line of that period counts as
+    late.  Once the stream has seen a line ingested at or after a period's
+    deadline the period is closed: its on-time figures can no longer change.
     """
 
     def __init__(self, keys: list[str], period: str, period_of: Callable[[], Column],
-                 deadline: Callable[[], Column], measures: Callable[[Column], list[Column]],
+                 period_deadline: Callable[[Column], Column],
+                 measures: Callable[[Column], list[Column]],
                  late_measures: Callable[[Column], list[Column]],
                  week_range: Callable[[Column], tuple[Column, Column]]):
         self.keys = keys
         self.period = period
         self.period_of = period_of
-        self.deadline = deadline
+        self.period_deadline = period_deadline
         self.measures = measures
         self.late_measures = late_measures
         self.week_range = week_range
 
+    def deadline(self) -> Column:
+        return self.period_deadline(self.period_of())
+
     def on_time(self) -> Column:
         return F.col("ingested_at") < self.deadline()
 
@@ -161,6 +167,21 @@ class Rollup:
                             late_path, self.period)
 
 
+    def emit_closed(self, spark: SparkSession, touched: DataFrame, agg_path: str,
+                    closed_path: str) -> None:
+        """Append the rows of periods that closed by the batch's latest ingestion time, once."""
+        now = touched.agg(F.max("ingested_at")).first()[0]
+        agg = _try_read(spark, agg_path)
+        if now is None or agg is None:
+            return
+        closed = agg.where(self.period_deadline(F.col(self.period)) <= F.lit(now))
+        done = _try_read(spark, closed_path)
+        if done is not None:
+            closed = closed.join(done.select(*self.keys), self.keys, "left_anti")
+        others = [c for c in closed.columns if c not in self.keys]
+        closed.select(*self.keys, *others).write.mode("append").parquet(closed_path)
+
+
 def _sum_if(c: str, cond: Column) -> Column:
     return F.sum(F.when(cond, F.col(c)).otherwise(F.lit(0)))
 
@@ -173,7 +194,7 @@ WEEKLY_DEMAND = Rollup(
     keys=["week_start", "store_id", "product_id"],
     period="week_start",
     period_of=lambda: F.col("week_start"),
-    deadline=lambda: F.to_timestamp(F.date_add("week_start", 21)),
+    period_deadline=lambda p: F.to_timestamp(F.date_add(p, 21)),
     measures=lambda ok: [_sum_if("quantity", ok).cast("bigint").alias("units"),
                          _count_if(ok).alias("lines")],
     late_measures=lambda late: [_sum_if("quantity", late).cast("bigint").alias("late_units"),
@@ -185,7 +206,8 @@ MONTHLY_REVENUE = Rollup(
     keys=["month"],
     period="month",
     period_of=lambda: month_label("order_date"),
-    deadline=lambda: F.to_timestamp(F.date_add(F.add_months(F.trunc("order_date", "month"), 1), 7)),
+    period_deadline=lambda p: F.to_timestamp(
+        F.date_add(F.add_months(F.to_date(F.concat(p, F.lit("-01"))), 1), 7)),
     measures=lambda ok: [money(_sum_if("revenue", ok)).alias("revenue"),
                          F.count_distinct(F.when(ok, F.col("order_id"))).alias("orders")],
     late_measures=lambda late: [money(_sum_if("revenue", late)).alias("late_revenue"),
@@ -198,7 +220,7 @@ DAILY_STORE_REVENUE = Rollup(
     keys=["order_date", "store_id"],
     period="order_date",
     period_of=lambda: F.col("order_date"),
-    deadline=lambda: F.to_timestamp(F.date_add("order_date", 3)),
+    period_deadline=lambda p: F.to_timestamp(F.date_add(p, 3)),
     measures=lambda ok: [money(_sum_if("revenue", ok)).alias("revenue"),
                          _sum_if("quantity", ok).cast("bigint").alias("units"),
                          _count_if(ok).alias("lines")],
@@ -209,11 +231,17 @@ DAILY_STORE_REVENUE = Rollup(
 
 def rollup_order_stream(stream: DataFrame, t: Tables, rollup: Rollup, lines_path: str,
                         quarantine_path: str, agg_path: str, late_path: str,
-                        checkpoint: str) -> StreamingQuery:
-    """Start ingestion plus one rollup that is refreshed for every period a batch touches."""
+                        checkpoint: str, closed_path: str | None = None) -> StreamingQuery:
+    """Start ingestion plus one rollup that is refreshed for every period a batch touches.
+
+    With `closed_path`, the rows of each period are also appended there once,
+    in the first batch after the period closes.
+    """
     def each(batch: DataFrame, batch_id: int) -> None:
         touched = accept_batch(batch, t, lines_path, quarantine_path)
         rollup.refresh(batch.sparkSession, touched, lines_path, agg_path, late_path)
+        if closed_path is not None:
+            rollup.emit_closed(batch.sparkSession, touched, agg_path, closed_path)
         touched.unpersist()
 
     return (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
