@@ -187,3 +187,38 @@ SELECT l.metric, v.value, l.unit, l.source, l.caveat FROM labels l JOIN v USING
 TOP_PRODUCTS_BY_REVENUE_SQL = "WITH k AS (" + PRODUCT_KPIS_SQL + """)
 SELECT product_id, product_name, synthetic_revenue, units_sold, revenue_rank FROM k
 ORDER BY synthetic_revenue DESC, product_id LIMIT 10"""
+
+
+def _leader(name: str, table_sql: str, key: str, metric: str, largest: bool = True,
+            where: str = "true") -> str:
+    direction = "DESC" if largest else "ASC"
+    return f"""SELECT * FROM (
+    SELECT '{name}' AS highlight, {key}::VARCHAR AS member, {metric}::DOUBLE AS value
+    FROM ({table_sql}) WHERE {metric} IS NOT NULL AND {where}
+    ORDER BY {metric}::DOUBLE {direction}, {key}::VARCHAR LIMIT 1)"""
+
+
+BUSINESS_HIGHLIGHTS_SQL = "\nUNION ALL\n".join([
+    _leader("top_product_revenue", PRODUCT_KPIS_SQL, "product_id", "synthetic_revenue"),
+    _leader("top_product_units", PRODUCT_KPIS_SQL, "product_id", "units_sold"),
+    _leader("top_product_stockout_rate", PRODUCT_KPIS_SQL, "product_id", "stockout_rate"),
+    _leader("top_product_lost_units", PRODUCT_KPIS_SQL, "product_id", "lost_sales_units"),
+    _leader("top_category_revenue", CATEGORY_KPIS_SQL, "category", "synthetic_revenue"),
+    _leader("top_region_revenue", REGION_KPIS_SQL, "region", "synthetic_revenue"),
+    _leader("top_store_revenue", STORE_KPIS_SQL, "store_id", "synthetic_revenue"),
+    _leader("top_supplier_stockout_rate", SUPPLIER_KPIS_SQL, "supplier_id", "stockout_rate"),
+    _leader("best_month_revenue", MONTHLY_KPIS_SQL, "month", "synthetic_revenue",
+            where="is_complete_month"),
+    _leader("worst_month_revenue", MONTHLY_KPIS_SQL, "month", "synthetic_revenue", False,
+            where="is_complete_month"),
+    _leader("best_month_growth", MONTHLY_KPIS_SQL, "month", "mom_revenue_growth",
+            where="is_complete_month"),
+    _leader("worst_month_growth", MONTHLY_KPIS_SQL, "month", "mom_revenue_growth", False,
+            where="is_complete_month"),
+    f"""SELECT * FROM (WITH {SALES_CTES}
+    SELECT 'period_first_sale' AS highlight, strftime(min(order_date), '%Y-%m-%d') AS member,
+           NULL::DOUBLE AS value FROM sales)""",
+    f"""SELECT * FROM (WITH {SALES_CTES}
+    SELECT 'period_last_sale' AS highlight, strftime(max(order_date), '%Y-%m-%d') AS member,
+           NULL::DOUBLE AS value FROM sales)""",
+])
