@@ -13,7 +13,6 @@ sides whose broadcast Spark decides against its size threshold.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,25 +35,54 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema) -> DataFra
     return df.select(*[f.name for f in schema.fields])
 
 
-@dataclass
-class Tables:
-    """The source tables of one data set."""
+# Table name in the data folder and declared schema of each source table.
+SOURCES = {
+    "stores": ("stores", schemas.STORES),
+    "suppliers": ("suppliers", schemas.SUPPLIERS),
+    "products": ("products", schemas.PRODUCTS),
+    "ledger": ("inventory_ledger", schemas.RAW_LEDGER),
+    "order_lines": ("order_lines", schemas.ORDER_LINES),
+}
+
+
+def _source(attr: str) -> property:
+    def get(self: Tables) -> DataFrame:
+        if self._frames.get(attr) is None:
+            name, schema = SOURCES[attr]
+            self._frames[attr] = read_table(self._spark, self._data_dir, name, schema)
+        return self._frames[attr]
+
+    def put(self: Tables, df: DataFrame) -> None:
+        self._frames[attr] = df
 
-    stores: DataFrame
-    suppliers: DataFrame
-    products: DataFrame
-    ledger: DataFrame
-    order_lines: DataFrame
+    return property(get, put)
+
+
+class Tables:
+    """The source tables of one data set.
+
+    Given frames are used as they are; the others are read from `data_dir`
+    on first use, so a job touches only the tables it needs.
+    """
+
+    stores = _source("stores")
+    suppliers = _source("suppliers")
+    products = _source("products")
+    ledger = _source("ledger")
+    order_lines = _source("order_lines")
+
+    def __init__(self, stores: DataFrame | None = None, suppliers: DataFrame | None = None,
+                 products: DataFrame | None = None, ledger: DataFrame | None = None,
+                 order_lines: DataFrame | None = None, spark: SparkSession | None = None,
+                 data_dir: str | None = None):
+        self._spark = spark
+        self._data_dir = data_dir
+        self._frames = {"stores": stores, "suppliers": suppliers, "products": products,
+                        "ledger": ledger, "order_lines": order_lines}
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> Tables:
-        return cls(
-            stores=read_table(spark, data_dir, "stores", schemas.STORES),
-            suppliers=read_table(spark, data_dir, "suppliers", schemas.SUPPLIERS),
-            products=read_table(spark, data_dir, "products", schemas.PRODUCTS),
-            ledger=read_table(spark, data_dir, "inventory_ledger", schemas.RAW_LEDGER),
-            order_lines=read_table(spark, data_dir, "order_lines", schemas.ORDER_LINES),
-        )
+        return cls(spark=spark, data_dir=data_dir)
 
     @cached_property
     def small_stores(self) -> DataFrame:

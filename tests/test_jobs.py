@@ -30,3 +30,18 @@ def test_published_tables_read_back(spark, sf001, tmp_path):
     assert spark.sql("SELECT count(*) AS n FROM inventory").first().n == got["inventory"][0]
     diff = jobs.dataset_diff(spark, sf001, str(tmp_path / "diff"))
     assert diff.count() == 0
+
+
+def test_full_refresh_stops_at_first_failed_stage(spark, tmp_path):
+    # A copy of the smallest data set without its order lines: loading sales must fail.
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    data = tmp_path / "data"
+    for name in ("stores", "suppliers", "products", "inventory_ledger"):
+        spark.read.parquet(os.path.join(src, f"{name}.parquet")).write.parquet(
+            str(data / f"{name}.parquet"))
+    got = [(r.stage, r.status, r.rows_written)
+           for r in jobs.full_refresh(spark, str(data), str(tmp_path / "out")).collect()]
+    assert [s for s, _, _ in got] == jobs.STAGES
+    assert [st for _, st, _ in got] == ["ok", "ok", "failed"] + ["skipped"] * 5
+    assert got[0][2] == spark.read.parquet(os.path.join(src, "inventory_ledger.parquet")).count()
+    assert all(n is None for _, st, n in got if st != "ok")
