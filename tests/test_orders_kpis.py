@@ -113,3 +113,14 @@ def test_sales_rules_reject_each_broken_line(spark):
     assert reasons == {"ORD00000000001": None, "ORD00000000002": "revenue_mismatch",
                        "ORD00000000003": "date_outside_week"}
     assert orders.load_order_lines(t, lines).count() == 1
+
+
+def test_disaggregation_conserves_every_ledger_week(spark, sf001):
+    from shelfwise.plans import queries as Q
+
+    lines = Q.disaggregate_weekly_sales(spark, sf001)
+    clean = Q.clean_inventory(spark, sf001)
+    rec = orders.reconcile_sales_to_inventory(clean, lines).first()
+    assert rec.unmatched_keys == 0 and rec.orphan_keys == 0
+    assert rec.inventory_units == rec.order_units
+    assert lines.select("order_id").distinct().count() == lines.count()
