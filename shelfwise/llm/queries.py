@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import line_quality, rules, toxicity
+from shelfwise.llm import jaccard_join, line_quality, rules, toxicity
 from shelfwise.llm.samples import fold
 
 
@@ -41,3 +41,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule measurements, failure bits and the verdict of the current policy for every document."""
     return rules.quality_verdicts(table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles, directly or by way of others."""
+    return jaccard_join.similar_documents(table(spark, data_dir, "documents"))
