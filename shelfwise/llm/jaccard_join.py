@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import words as W
 from shelfwise.llm.components import components
-from shelfwise.llm.storage import stored
+from shelfwise.llm.storage import chosen, stored
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +109,7 @@ def ordered_tokens(docs: DataFrame, described: DataFrame, width: int, percent: i
     shared = (heads.join(repeated(heads), "token", "left_semi")
               .groupBy("doc_id", "n").agg(F.count("*").alias("k"))
               .where(F.col("k") >= needed(F.col("n"), percent)).select("doc_id"))
-    sets = full_sets(docs.select("doc_id", "text").join(shared, "doc_id", "left_semi"), width)
+    sets = full_sets(chosen(docs.select("doc_id", "text"), stored(shared, "shared"), "doc_id"), width)
     postings = sets.select("doc", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
     return (postings.join(repeated(postings), "token")
             .groupBy("doc", "n").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("tokens"))
@@ -234,9 +234,10 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85, larges
     Null, empty and blank texts have no shingle and link with nothing.  Repeated rows are equal
     sets.  A row with a null id gets its set's component and is none itself.  Other columns are ignored.
     """
-    described = stored(describe(docs, width, percent), "described")
     same_set = ["n", "h1", "h2"]
-    classes = stored(described.where("n > 0").groupBy(*same_set)
+    measured = describe(docs, width, percent)
+    described = stored(measured.drop("head"), "described")
+    classes = stored(measured.where("n > 0").groupBy(*same_set)
                      .agg(F.min("doc_id").alias("doc_id"), F.first("head").alias("head")), "classes")
     sets = stored(signed(ordered_tokens(docs, classes.where("doc_id is not null"), width, percent)), "sets")
     keys = stored(join_keys(sets, percent, largest_light), "keys")

@@ -8,6 +8,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.session import shared_dir
 
@@ -22,3 +23,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def chosen(rows: DataFrame, ids: DataFrame, key: str, bits: int = 24) -> DataFrame:
+    """The rows whose `key` is among `ids`, shuffling few of the others.
+
+    A bitmap of the ids' hashes is broadcast to sift the rows before an exact semi-join.  It has
+    2 ** bits bits whatever the data, so it stays small; when it fills up it only sifts less.
+    """
+    place = F.xxhash64(key).bitwiseAND(F.lit((1 << bits) - 1))
+    word, bit = F.shiftright(place, 6), F.call_function(
+        "shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(F.lit(63)).cast("int"))
+    bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    likely = (rows.join(F.broadcast(bitmap), word == F.col("_word"))
+              .where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits"))
+    return likely.join(ids.select(key).distinct(), key, "left_semi")
