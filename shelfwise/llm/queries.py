@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import jaccard_join, line_quality, rules, toxicity
+from shelfwise.llm import decontamination, jaccard_join, line_quality, rules, toxicity
 from shelfwise.llm.samples import fold
 
 
@@ -46,3 +46,13 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles, directly or by way of others."""
     return jaccard_join.similar_documents(table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that stand in a benchmark passage, and a digest of the items concerned."""
+    found = decontamination.contaminated_words(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    items = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    hit = decontamination.covered("spans").cast("bigint")
+    return found.select("doc_id", F.col("n_words").cast("bigint").alias("n_words"), hit.alias("n_hit"),
+                        F.size("items").cast("bigint").alias("n_items"), F.sha2(items, 256).alias("items_sha256"),
+                        (F.size("spans") > 0).alias("contaminated"))
