@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import decontamination, jaccard_join, line_quality, rules, toxicity
+from shelfwise.llm import decontamination, jaccard_join, licenses, line_quality, packing, rules, toxicity, warc
 from shelfwise.llm.samples import fold
 
 
@@ -56,3 +56,30 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.col("n_words").cast("bigint").alias("n_words"), hit.alias("n_hit"),
                         F.size("items").cast("bigint").alias("n_items"), F.sha2(items, 256).alias("items_sha256"),
                         (F.size("spans") > 0).alias("contaminated"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and statements of every document, with their places."""
+    found = licenses.license_statements(table(spark, data_dir, "documents"))
+    phrases = F.filter("found", lambda f: f["phrase"])
+    label = lambda of: F.array_join(F.array_sort(F.array_distinct(F.transform(of, lambda f: f["label"]))), ",")
+    at = F.transform(phrases, lambda f: f["at"].cast("bigint"))
+    return found.select(
+        "doc_id", F.col("n_words").cast("bigint").alias("n_words"), F.size(phrases).cast("bigint").alias("n_base"),
+        F.array_min(at).alias("first_word"), F.array_max(at).alias("last_word"),
+        label(phrases).alias("base_labels"), label(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max("found.share"), F.lit(0.0)).alias("score"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training sequences of several permitted lengths, packed from all documents."""
+    return packing.pack_documents(table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back from them."""
+    pages = table(spark, data_dir, "pages")
+    kind = pages.schema["page_id"].dataType
+    return (warc.read_archives(warc.archive_pages(pages).repartition(64)).where("problem is null")
+            .select(F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                    F.col("refers_to").cast(kind).alias("refers_to")))
