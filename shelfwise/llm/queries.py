@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import decontamination, jaccard_join, licenses, line_quality, packing, rules, toxicity, warc
+from shelfwise.llm import (
+    decontamination,
+    jaccard_join,
+    language_model,
+    licenses,
+    line_quality,
+    packing,
+    passages,
+    rules,
+    toxicity,
+    warc,
+)
 from shelfwise.llm.samples import fold
 
 
@@ -83,3 +94,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return (warc.read_archives(warc.archive_pages(pages).repartition(64)).where("problem is null")
             .select(F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                     F.col("refers_to").cast(kind).alias("refers_to")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that documents share, exactly or with edits, each with another document that has it."""
+    return passages.shared_passages(table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document, by a model that learned from six sevenths of them."""
+    docs = table(spark, data_dir, "documents")
+    held_out = fold("doc_id", 7) == 2
+    scores = language_model.score_texts(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
