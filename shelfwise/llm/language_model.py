@@ -74,7 +74,7 @@ def softmaxes(table: np.ndarray, near: np.ndarray, inner: np.ndarray, slot: np.n
     return out[0], out[1]
 
 
-def train(table: np.ndarray, seen: np.ndarray, t: Tokens, batch: int = 4096, rate: float = 0.5) -> None:
+def train(table: np.ndarray, seen: np.ndarray, t: Tokens, batch: int = 2048, rate: float = 0.5) -> None:
     """Gradient steps on mini-batches, in place; `seen` counts the tokens that met each row."""
     near, inner, slot = features(t)
     for a in range(0, len(slot), batch):

@@ -14,7 +14,7 @@ def test_counts_and_held_out_likelihood(spark, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT", 50)  # so that both joins are used
     rng = random.Random(6)
     languages = [[f"{c}{i}" for i in range(40)] for c in "abcd"]  # made-up languages: words predict the next ones
-    rows = [(i, " ".join(rng.choices(languages[i % 4], k=200)).upper()) for i in range(400)] + [(500, None), (501, ""), (502, "unseen é b7")]
+    rows = [(i, " ".join(rng.choices(languages[i % 4], k=1500)).upper()) for i in range(400)] + [(500, None), (501, ""), (502, "unseen é b7")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     found = {r.doc_id: r for r in score_texts(docs, docs.where("doc_id < 300")).collect()}
     tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), None] for i, t in rows}
