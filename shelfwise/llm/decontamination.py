@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.sql_words import plain_words, run_hash
+from shelfwise.llm.storage import stored, without
 
 WINDOW, GRAM = 10, 5  # words of a window, and of a fingerprint
 SIDE = WINDOW - GRAM  # words of a window that can lie beside its fingerprint
@@ -116,4 +117,4 @@ def covered(spans: str) -> Column:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark window; rows with a null id stay."""
     hit = contaminated_words(docs, benchmark).where(F.size("spans") > 0).select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, stored(hit, "contaminated"), "doc_id")

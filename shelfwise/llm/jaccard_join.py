@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import words as W
 from shelfwise.llm.components import components
-from shelfwise.llm.storage import chosen, stored
+from shelfwise.llm.storage import chosen, stored, without
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -258,5 +258,4 @@ def keep_one(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     Rows with a null id, and documents without a word, stay.  Of rows that repeat an id, all stay or go.
     """
     component = similar_documents(docs, width, percent)
-    gone = component.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, stored(component.where("doc_id <> component_id").select("doc_id").distinct(), "copies"), "doc_id")

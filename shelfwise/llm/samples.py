@@ -25,10 +25,13 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int, l
     """
     known = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.max(label).alias("label")))
-    rows = (docs.select("doc_id", "text").where(F.length("text") <= longest).join(known, "doc_id")
-            .withColumn("place", F.xxhash64("doc_id")))
-    parts = [rows.where(F.col("label") == k).orderBy("place", "text").limit(limit).select("text", "label").toArrow()
-             for k in (0, 1)]
+    size = docs.select("doc_id", F.length("text").alias("size")).where(F.col("size") <= longest)
+    rows = size.join(known, "doc_id").withColumn("place", F.xxhash64("doc_id"))
+    parts = []
+    for k in (0, 1):
+        ids = rows.where(F.col("label") == k).orderBy("place", "size").limit(limit).select("doc_id", "label").distinct()
+        own = docs.select("doc_id", "text").where(F.length("text") <= longest).join(F.broadcast(ids), "doc_id")  # `limit` ids
+        parts.append(own.orderBy(F.xxhash64("doc_id"), "text").limit(limit).select("text", "label").toArrow())
     table = pa.concat_tables(parts)
     texts = table.column("text").combine_chunks()
     if isinstance(texts, pa.ChunkedArray):

@@ -25,16 +25,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def chosen(rows: DataFrame, ids: DataFrame, key: str, bits: int = 24) -> DataFrame:
-    """The rows whose `key` is among `ids`, shuffling few of the others.
+def sifted(rows: DataFrame, ids: DataFrame, key: str, bits: int = 24) -> DataFrame:
+    """The rows with `_likely`: false only if `key` is certainly not among `ids`.
 
-    A bitmap of the ids' hashes is broadcast to sift the rows before an exact semi-join.  It has
-    2 ** bits bits whatever the data, so it stays small; when it fills up it only sifts less.
+    A bitmap of the ids' hashes is broadcast.  It has 2 ** bits bits whatever the data, so it
+    stays small; when it fills up it only sifts less.
     """
     place = F.xxhash64(key).bitwiseAND(F.lit((1 << bits) - 1))
     word, bit = F.shiftright(place, 6), F.call_function(
         "shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(F.lit(63)).cast("int"))
     bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    likely = (rows.join(F.broadcast(bitmap), word == F.col("_word"))
-              .where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits"))
-    return likely.join(ids.select(key).distinct(), key, "left_semi")
+    return (rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+            .withColumn("_likely", F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))).drop("_word", "_bits"))
+
+
+def chosen(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is among `ids`, shuffling few of the others."""
+    return sifted(rows, ids, key).where("_likely").drop("_likely").join(ids.select(key).distinct(), key, "left_semi")
+
+
+def without(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is null or not among `ids`, shuffling few of them.  `ids` should be stored."""
+    found = sifted(rows, ids, key)
+    return (found.where("not _likely").drop("_likely")
+            .union(found.where("_likely").drop("_likely").join(ids.select(key), key, "left_anti").select(rows.columns)))

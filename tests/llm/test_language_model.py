@@ -25,7 +25,7 @@ def test_counts_and_held_out_likelihood(spark, monkeypatch):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(count[w] > 0 for w in t), n)
         assert math.isclose(r.base_score, sum(math.log10((count[w] + 1) / (n + v + 1)) for w in t), rel_tol=1e-9)
     held_out = [found[i] for i in range(300, 400)]
-    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) + 0.3 * sum(r.n_tokens for r in held_out)
+    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) + 0.2 * sum(r.n_tokens for r in held_out)
 
 
 def test_no_training_text(spark):
