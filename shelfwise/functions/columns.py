@@ -54,7 +54,7 @@ def parse_decimal(c: str | Column) -> Column:
 def parse_whole(c: str | Column) -> Column:
     """Parse text as a whole number: '5', ' 5 ' and '5.0' give 5; '5.5', 'n/a' give NULL."""
     d = parse_decimal(c)
-    return F.when(d == F.floor(d), d.cast("bigint"))
+    return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 
 def parse_ymd(c: str | Column) -> Column:
@@ -89,12 +89,17 @@ def ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
-def pct_rounded(num: Column, den: Column, scale: int = 2) -> Column:
-    """100 * num / den rounded half away from zero, computed exactly in decimals."""
-    n = num.cast("decimal(20,0)")
+def quotient_rounded(num: Column, den: Column, scale: int = 2) -> Column:
+    """num / den of whole numbers rounded half away from zero once; NULL when den is 0 or NULL, den >= 0 otherwise."""
+    n = F.abs(num.cast("decimal(20,0)")) * F.lit(2 * 10 ** scale).cast("decimal(10,0)")
     d = den.cast("decimal(20,0)")
-    q = F.try_divide(n * F.lit(100).cast("decimal(20,0)"), d)
-    return F.round(q, scale).cast("double")
+    steps = F.call_function("div", n + d, d * F.lit(2).cast("decimal(1,0)"))
+    return F.when(d > 0, F.signum(num.cast("double")) * steps / float(10 ** scale))
+
+
+def pct_rounded(num: Column, den: Column, scale: int = 2) -> Column:
+    """100 * num / den of whole numbers rounded half away from zero, in whole-number arithmetic."""
+    return quotient_rounded(num.cast("decimal(18,0)") * F.lit(100).cast("decimal(3,0)"), den, scale)
 
 
 def round_half_away(c: Column, scale: int) -> Column:

@@ -113,7 +113,7 @@ def monthly_revenue_growth(sales: DataFrame, clean: DataFrame) -> DataFrame:
     prev_complete = F.lag("_complete").over(w)
     growth = F.when(
         F.col("_complete") & prev_complete & (prev_rev > 0),
-        F.round(((F.col("_rev") - prev_rev) * 100 / prev_rev), 2).cast("double"),
+        pct_rounded((F.col("_rev") - prev_rev) * 100, prev_rev * 100),  # in cents
     )
     return j.select(
         month_label("_m").alias("month"),

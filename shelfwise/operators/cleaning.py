@@ -57,7 +57,8 @@ def _count_invalid(c: str, nullable: bool) -> F.Column:
     """True when a raw count is missing (unless nullable), non-numeric, negative or fractional."""
     raw = F.col(c)
     d = parse_decimal(c)
-    bad_text = raw.isNotNull() & d.isNull()
+    too_large = d > F.lit(2**63 - 1)
+    bad_text = raw.isNotNull() & (d.isNull() | too_large)
     missing = F.lit(False) if nullable else raw.isNull()
     negative = d < 0
     fractional = d != F.floor(d)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import mean_pct_rounded, money, month_label, pct_rounded
+from shelfwise.functions.columns import mean_pct_rounded, money, month_label, pct_rounded, quotient_rounded
 
 
 def fill_and_stockout_rate(lenient: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def store_type_performance(lenient: DataFrame, stores: DataFrame, products: Data
         F.sum("stockout_flag").alias("_s"), F.count("stockout_flag").alias("_n"),
         F.sum(value).alias("_v"), F.count(value).alias("_vn"),
     )
-    avg_value = F.round(F.try_divide(F.col("_v"), F.col("_vn").cast("decimal(20,0)")), 2)
+    avg_value = quotient_rounded(F.col("_v") * 100, F.col("_vn") * 100)  # from cents
     return (
         a.select(
             "store_type",

@@ -7,6 +7,8 @@ and its quarantine are filters of that frame.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ def sales_rule_columns(lines: DataFrame, unit_price: str = "_unit_price") -> dic
             & (F.col("order_date") <= F.date_add("week_start", 6))
         ),
         "catalog_price_mismatch": _bad(F.abs(cat - F.col(unit_price)) <= F.lit(0.001)),
-        "price_out_of_range": _bad((txn <= cat) & (txn >= cat * F.lit(0.95) - F.lit(0.01))),
+        "price_out_of_range": _bad((txn <= cat) & (txn >= cat * F.lit(Decimal("0.95")) - F.lit(Decimal("0.01")))),
         "revenue_mismatch": _bad(F.col("revenue") == F.col("quantity") * txn),
     }
 

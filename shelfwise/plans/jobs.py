@@ -117,7 +117,7 @@ def reconcile_control_totals(spark: SparkSession, data_dir: str, out_dir: str) -
     """Six control totals of the stored tables against their recomputation from source."""
     c = Context(spark, data_dir)
     publish_tables(spark, data_dir, out_dir, c)
-    fresh = Context(spark, data_dir)
+    fresh = Context(spark, data_dir, reuse=False)
     return quality.reconcile_control_totals(fresh.clean, fresh.sales,
                                             published(spark, out_dir, "inventory"),
                                             published(spark, out_dir, "sales"))
@@ -128,7 +128,7 @@ def dataset_diff(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     c = Context(spark, data_dir)
     sinks.write_table(c.clean, _p(out_dir, "published_inventory"))
     return quality.dataset_diff(published(spark, out_dir, "inventory"),
-                                Context(spark, data_dir).clean)
+                                Context(spark, data_dir, reuse=False).clean)
 
 
 BUSINESS_QUERIES: list[tuple[str, Callable[[Context], DataFrame]]] = [

@@ -11,9 +11,9 @@ D = Decimal
 
 
 def tables(spark, ledger_rows, products=None, stores=None, suppliers=None, order_rows=()):
-    products = products or [("P1", "Soup", "Packaged Foods", D("4.00"), D("10.00"), "U1")]
+    products = products or [("P1", "Skyr", "Dairy & Chilled", D("4.00"), D("10.00"), "U1")]
     stores = stores or [("S1", "Store One", "North", "Standard"), ("S2", "Store Two", "South", "Express")]
-    suppliers = suppliers or [("U1", "Supplier One", "Packaged Foods", 7, 0.9)]
+    suppliers = suppliers or [("U1", "Supplier One", "Dairy & Chilled", 7, 0.9)]
     return Tables(
         stores=spark.createDataFrame(stores, schemas.STORES),
         suppliers=spark.createDataFrame(suppliers, schemas.SUPPLIERS),
@@ -23,8 +23,8 @@ def tables(spark, ledger_rows, products=None, stores=None, suppliers=None, order
     )
 
 
-def ledger_row(week, category="Packaged Foods", opening="10", received="0", spoiled="0", sold="2",
-               closing="8", flag="0", lost="0", reorder="5", safety="2", store="S1", product="P1",
+def ledger_row(week, category="Dairy & Chilled", opening="24", received="0", spoiled="0", sold="5",
+               closing="19", flag="0", lost="0", reorder="9", safety="4", store="S1", product="P1",
                supplier="U1"):
     return (store, product, category, week, opening, received, spoiled, sold, closing, flag, lost,
             reorder, safety, supplier)

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 from shelfwise.operators import cleaning, quality
 from tests.helpers import ledger_row, tables
 
+FIRST = dict(category="dairy & chilled", opening="31", received="0", spoiled="4", sold="9", closing="18")
 BASE = [
-    ledger_row("2025-01-06", category="packaged foods", opening="10", received="0", spoiled="1",
-               sold="2", closing="7"),
-    ledger_row("2025-01-06", category="packaged foods", opening="10", received="0", spoiled="1",
-               sold="2", closing="7"),
-    ledger_row("2025-01-13", category="  Packaged Foods ", opening="12", received="5", spoiled="1",
-               sold="3", closing="8"),
-    ledger_row("2025-1-20", category="Packaged Foods", opening="8", received=None, spoiled="0",
-               sold="2", closing="6"),
+    ledger_row("2024-09-02", **FIRST),
+    ledger_row("2024-09-02", **FIRST),
+    ledger_row("2024-09-09", category="\tDairy & Chilled ", opening="42", received="24", spoiled="2",
+               sold="13", closing="27"),
+    ledger_row("2024-9-16", opening="27", received=None, spoiled="1", sold="6", closing="20"),
 ]
 
 
@@ -23,7 +21,7 @@ def test_clean_rows_and_summary(spark):
     t = tables(spark, BASE)
     clean = cleaning.clean_inventory(t).orderBy("week_start").collect()
     assert len(clean) == 3
-    assert {r.category for r in clean} == {"Packaged Foods"}
+    assert {r.category for r in clean} == {"Dairy & Chilled"}
     last = clean[-1]
     assert last.units_received_raw is None and last.units_received_clean is None
     assert last.units_received_missing_flag == 1
@@ -50,34 +48,33 @@ def _reason(spark, bad_row):
 
 def test_each_rule_rejects(spark):
     cases = {
-        "invalid_date": ledger_row("not-a-date"),
-        "not_monday": ledger_row("2025-01-07"),
-        "unknown_category": ledger_row("2025-01-13", category="Unknown"),
-        "invalid_count": ledger_row("2025-01-13", sold="-1"),
-        "invalid_flag": ledger_row("2025-01-13", flag="2"),
-        "unknown_store": ledger_row("2025-01-13", store="S9"),
-        "unknown_product": ledger_row("2025-01-13", product="P9"),
-        "master_mismatch": ledger_row("2025-01-13", supplier="U1 "),
+        "invalid_date": ledger_row("mid September"),
+        "not_monday": ledger_row("2024-09-12"),
+        "unknown_category": ledger_row("2024-09-09", category="Lamps"),
+        "invalid_count": ledger_row("2024-09-09", sold="-6"),
+        "invalid_flag": ledger_row("2024-09-09", flag="5"),
+        "unknown_store": ledger_row("2024-09-09", store="S9"),
+        "unknown_product": ledger_row("2024-09-09", product="P9"),
+        "master_mismatch": ledger_row("2024-09-09", supplier="U1 "),
     }
     for reason, row in cases.items():
         got, _ = _reason(spark, row)
         expected = ["unknown_supplier"] if reason == "master_mismatch" else [reason]
         assert got == expected, (reason, got)
-    for bad in ("many", "1.5"):
-        got, _ = _reason(spark, ledger_row("2025-01-13", opening=bad))
+    for bad in ("a few", "3.25", "9" * 20):
+        got, _ = _reason(spark, ledger_row("2024-09-09", opening=bad))
         assert got == ["invalid_count"]
 
 
 def test_conflicting_key_rejects_both_rows(spark):
-    got, clean = _reason(spark, ledger_row("2025-01-06", category="packaged foods", opening="10",
-                                           spoiled="1", sold="2", closing="6"))
+    got, clean = _reason(spark, ledger_row("2024-09-02", **FIRST | {"closing": "17"}))
     assert got == ["conflicting_key", "conflicting_key"] and clean == 0
 
 
 def test_lenient_keeps_invalid_rows_and_zero_fills_receipts(spark):
-    rows = BASE + [ledger_row("2025-01-07", category="pantry goods", sold="n/a")]
+    rows = BASE + [ledger_row("2024-09-12", category="pantry goods", sold="n/a")]
     lenient = cleaning.clean_inventory_lenient(tables(spark, rows).ledger)
     assert lenient.count() == 4
-    odd = lenient.where(F.col("week_start") == "2025-01-07").first()
+    odd = lenient.where(F.col("week_start") == "2024-09-12").first()
     assert odd.category == "Pantry Goods" and odd.units_sold is None
     assert lenient.where(F.col("units_received").isNull()).count() == 0

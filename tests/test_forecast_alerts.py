@@ -21,13 +21,13 @@ def _panel(spark, demand=lambda store, i: i, weeks=35):
 
 
 def test_lags_and_full_window_means(spark):
-    f = forecast.demand_features(_panel(spark, lambda s, i: i if s == "S1" else 100 + i))
+    f = forecast.demand_features(_panel(spark, lambda s, i: 3 * i + 2 if s == "S1" else 50 + 2 * i))
     r = f.where((F.col("date") == dt.date(2025, 3, 3)) & (F.col("store_id") == "S1")).first()
-    assert (r.lag_1, r.lag_7, r.rolling_mean_7) == (7.0, 1.0, 4.0) and r.rolling_mean_30 is None
+    assert (r.lag_1, r.lag_7, r.rolling_mean_7) == (23.0, 5.0, 14.0) and r.rolling_mean_30 is None
     r2 = f.where((F.col("date") == dt.date(2025, 3, 3)) & (F.col("store_id") == "S2")).first()
-    assert (r2.lag_1, r2.rolling_mean_7) == (107.0, 104.0)
+    assert (r2.lag_1, r2.rolling_mean_7) == (64.0, 58.0)
     late = {row.date: row.rolling_mean_30 for row in f.where("store_id = 'S1'").collect()}
-    assert late[dt.date(2025, 7, 28)] is None and late[dt.date(2025, 8, 4)] == 14.5
+    assert late[dt.date(2025, 7, 28)] is None and late[dt.date(2025, 8, 4)] == 45.5
     assert f.where(F.col("date") == dt.date(2024, 12, 30)).count() == 0
 
 
@@ -66,9 +66,9 @@ def _holdout(spark, preds):
 
 
 def test_errors_and_model_choice(spark):
-    h = _holdout(spark, [(1, 2.0, 1.0, 1.5), (3, 3.0, 3.0, 3.0), (5, 1.0, 5.5, 4.0)])
+    h = _holdout(spark, [(4, 7.0, 4.5, 5.0), (9, 8.0, 9.0, 8.0), (2, 4.0, 2.0, 2.5)])
     e = {r.model: r for r in forecast.forecast_errors(h).collect()}
-    assert abs(e["naive"].mae - 5 / 3) < 1e-12 and abs(e["naive"].rmse - math.sqrt(17 / 3)) < 1e-12
+    assert abs(e["naive"].mae - 2) < 1e-12 and abs(e["naive"].rmse - math.sqrt(14 / 3)) < 1e-12
     sel = {r.model: r for r in forecast.select_model(forecast.forecast_errors(h), h).collect()}
     assert sum(r.recommended for r in sel.values()) == 1
     assert sel["linear_regression"].recommended and sel["linear_regression"].best_by_mae
@@ -85,10 +85,9 @@ def test_negative_learned_model_is_not_recommended(spark):
 
 
 RULES = [  # stock, forecast, safety, reorder, average, status
-    (4, 5, 0, 0, 1, "STOCKOUT_RISK"), (1, 2, 0, 10, 0, "STOCKOUT_RISK"), (0, 0, 0, 0, 0, "STOCKOUT_RISK"),
-    (6, 5, 2, 0, 2, "LOW_STOCK"), (10, 2, 0, 10, 2, "LOW_STOCK"), (80, 2, 0, 1, 10, "OVERSTOCK"),
-    (80, 1, 0, 0, 10, "OVERSTOCK"), (20, 0, 0, 1, 0, "OVERSTOCK"), (79.9, 1, 0, 0, 10, "NORMAL"),
-    (30, 2, 0, 1, 10, "NORMAL"),
+    (12, 12, 3, 2, 9, "STOCKOUT_RISK"), (37, 41.5, 5, 60, 20, "STOCKOUT_RISK"), (0, 7, 3, 2, 9, "STOCKOUT_RISK"),
+    (50, 30, 20.5, 10, 40, "LOW_STOCK"), (50, 30, 20, 50, 40, "LOW_STOCK"), (50, 30, 20, 49, 40, "NORMAL"),
+    (15, 3, 4, 9, 0, "OVERSTOCK"), (96, 11, 5, 30, 12, "OVERSTOCK"), (95, 11, 5, 30, 12, "NORMAL"),
 ]
 
 
@@ -99,7 +98,7 @@ def test_risk_rule_table(spark):
     got = df.select(c.alias("c")).collect()
     assert [g.c.risk_status for g in got] == [r[5] for r in RULES]
     assert got[2].c.risk_reason == alerts.REASON_ZERO_STOCK
-    both = df.sparkSession.createDataFrame([(6.0, 5.0, 2.0, 6.0, 1.0)], df.schema).select(c.alias("c"))
+    both = df.sparkSession.createDataFrame([(50.0, 30.0, 21.0, 50.0, 40.0)], df.schema).select(c.alias("c"))
     assert both.first().c.risk_reason == f"{alerts.REASON_BELOW_SAFETY}; {alerts.REASON_AT_REORDER}"
 
 

@@ -6,17 +6,20 @@ import datetime as dt
 import random
 
 
+from pyspark.sql import functions as F
+
 from shelfwise import schemas
+from shelfwise.functions.columns import pct_rounded
 from shelfwise.functions.ranking import rank_desc
 from shelfwise.operators import cleaning, kpis, orders, quality
 from tests.helpers import D, ledger_row, tables
 
 
 def test_disaggregation_conserves_units_and_repeats(spark):
-    rows = [ledger_row("2025-01-06", sold="11", closing="0", opening="11"),
+    rows = [ledger_row("2025-01-06", sold="23", closing="0", opening="23"),
             ledger_row("2025-01-13", sold="0", closing="0", opening="0"),
-            ledger_row("2025-01-06", sold="7", closing="0", opening="7", store="S2"),
-            ledger_row("2025-01-13", sold="174", closing="0", opening="174", store="S2")]
+            ledger_row("2025-01-06", sold="4", closing="0", opening="4", store="S2"),
+            ledger_row("2025-01-13", sold="138", closing="0", opening="138", store="S2")]
     t = tables(spark, rows)
     clean = cleaning.clean_inventory(t)
     lines = orders.disaggregate_weekly_sales(clean, t.products, seed=42)
@@ -30,8 +33,8 @@ def test_disaggregation_conserves_units_and_repeats(spark):
     totals = {}
     for r in got:
         totals[(r.store_id, r.week_start)] = totals.get((r.store_id, r.week_start), 0) + r.quantity
-    assert totals == {("S1", dt.date(2025, 1, 6)): 11, ("S2", dt.date(2025, 1, 6)): 7,
-                      ("S2", dt.date(2025, 1, 13)): 174}
+    assert totals == {("S1", dt.date(2025, 1, 6)): 23, ("S2", dt.date(2025, 1, 6)): 4,
+                      ("S2", dt.date(2025, 1, 13)): 138}
     for r in got:
         cents = int(r.catalog_unit_price * 100)
         assert r.revenue == r.transaction_unit_price * r.quantity
@@ -64,7 +67,7 @@ def test_month_completeness_and_growth(spark):
 
 
 def test_no_fan_out_between_facts(spark):
-    rows = [ledger_row("2025-01-06", closing="2"), ledger_row("2025-01-06", closing="5", store="S2",
+    rows = [ledger_row("2025-01-06", closing="2", sold="2"), ledger_row("2025-01-06", closing="5", store="S2",
                                                                flag="1", sold="3"),
             ledger_row("2025-01-13", closing="7", sold="5")]
     t = tables(spark, rows)
@@ -104,7 +107,7 @@ def test_dataset_diff_reports_copies(spark):
 def test_sales_rules_reject_each_broken_line(spark):
     t = tables(spark, [ledger_row("2025-01-06")])
     good = _order(1, dt.date(2025, 1, 7), dt.date(2025, 1, 6), 2, D("9.80"))
-    bad_revenue = good[:8] + (D("999.00"),) + good[9:]
+    bad_revenue = good[:8] + (D("19.59"),) + good[9:]
     bad_date = _order(3, dt.date(2025, 1, 14), dt.date(2025, 1, 6), 2, D("9.80"))
     copies = [good, good, bad_revenue[:0] + ("ORD00000000002",) + bad_revenue[1:], bad_date]
     lines = spark.createDataFrame(copies, schemas.ORDER_LINES)
@@ -124,3 +127,25 @@ def test_disaggregation_conserves_every_ledger_week(spark, sf001):
     assert rec.unmatched_keys == 0 and rec.orphan_keys == 0
     assert rec.inventory_units == rec.order_units
     assert lines.select("order_id").distinct().count() == lines.count()
+
+
+def test_price_on_the_lower_bound_is_valid(spark):
+    cat, txn = D("3.20"), D("3.03")  # 3.20 * 0.95 - 0.01
+    line = ("ORD00000000007", dt.date(2025, 1, 7), dt.date(2025, 1, 6), "S1", "P1", 1, cat, txn, txn, 1, None)
+    df = spark.createDataFrame([line], schemas.ORDER_LINES).withColumn("_unit_price", F.lit(cat))
+    assert not df.select(orders.sales_rule_columns(df)["price_out_of_range"]).first()[0]
+
+
+def test_percent_is_rounded_once(spark):
+    rows = spark.createDataFrame([(1, 20001), (1, 8), (-1, 16), (1, 0), (2, 3)], "n long, d long")
+    assert [r[0] for r in rows.select(pct_rounded(F.col("n"), F.col("d"))).collect()] == [0.0, 12.5, -6.25, None, 66.67]
+
+
+def test_csv_doubles_quotes(spark, tmp_path):
+    from shelfwise.sources import sinks
+
+    names = spark.createDataFrame([('12" pan, "pro"',)], "name string")
+    sinks.write_csv(names.coalesce(1), str(tmp_path / "out"))
+    text = "".join(p.read_text() for p in (tmp_path / "out").glob("part-*"))
+    assert text == 'name\n"12"" pan, ""pro"""\n'
+    assert sinks.read_raw_csv(spark, str(tmp_path / "out"), ["name"]).first().name == '12" pan, "pro"'
