@@ -63,15 +63,22 @@ def features(t: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return near, 3 * NEAR + (slot // SIDE) * INNER + place(last, INNER), slot
 
 
-def softmaxes(table: np.ndarray, near: np.ndarray, inner: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probabilities of all classes, and of all slots of the token's class."""
+def softmaxes(table: np.ndarray, near: np.ndarray, inner: np.ndarray, slot: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For all classes, then for all slots of the token's class: exponents, their powers of e, and the sums of these."""
     of_class = table[near[0]] + table[near[1]] + table[near[2]] + table[ROWS - 1]
     of_slot = table[inner] + table[ROWS - 1 - SIDE + slot // SIDE]
-    out = []
     for x in (of_class, of_slot):
         x -= x.max(1, keepdims=True)
-        out.append(x - np.log(np.exp(x).sum(1, keepdims=True)))
-    return out[0], out[1]
+        power = np.exp(x)
+        yield x, power, power @ np.ones(SIDE, np.float32)
+
+
+def grouped(rows: np.ndarray, slope: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct rows, the sum of each one's slopes, and how many it has."""
+    order = np.argsort(rows.astype(np.uint16), kind="stable")  # short integers are sorted by counting
+    rows = rows[order]
+    heads = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    return rows[heads], np.add.reduceat(slope[order], heads), np.diff(np.append(heads, len(rows)))
 
 
 def train(table: np.ndarray, seen: np.ndarray, t: Tokens, batch: int = 2048, rate: float = 0.5) -> None:
@@ -81,16 +88,17 @@ def train(table: np.ndarray, seen: np.ndarray, t: Tokens, batch: int = 2048, rat
         part = slice(a, a + batch)
         own = slot[part]
         at = np.arange(len(own))
-        of_class, of_slot = (np.exp(x) for x in softmaxes(table, near[:, part], inner[part], own))
+        of_class, of_slot = (power / total[:, None] for _, power, total in softmaxes(table, near[:, part], inner[part], own))
         of_class[at, own // SIDE] -= 1
         of_slot[at, own % SIDE] -= 1
-        rows = np.concatenate([*near[:, part], inner[part], np.full(len(own), ROWS - 1), ROWS - 1 - SIDE + own // SIDE])
-        slope = np.concatenate([of_class, of_class, of_class, of_slot, of_class, of_slot])
-        order = np.argsort(rows, kind="stable")
-        rows, heads = np.unique(rows[order], return_index=True)
-        count = np.diff(np.append(heads, len(order)))
-        table[rows] -= rate * np.add.reduceat(slope[order], heads) / np.sqrt(count * (1 + seen[rows] / 50))[:, None] / 4
-        seen[rows] += count
+        sides = [grouped(rows, of_class) for rows in near[:, part]]
+        rows, slope, count = grouped(inner[part], of_slot)
+        kinds, heads = np.unique((rows - 3 * NEAR) // INNER, return_index=True)  # rows of a class lie together
+        sides += [(rows, slope, count), (ROWS - 1 - SIDE + kinds, np.add.reduceat(slope, heads), np.add.reduceat(count, heads)),
+                  (np.array([ROWS - 1]), of_class.sum(0)[None], np.array([len(own)]))]
+        for rows, slope, count in sides:
+            table[rows] -= (rate / 4 / np.sqrt(count * (1 + seen[rows] / 50))).astype(np.float32)[:, None] * slope
+            seen[rows] += count
 
 
 def fit(docs: DataFrame, start: np.ndarray) -> np.ndarray:
@@ -155,11 +163,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             t = tokens_of(part.column("text"))
             near, inner, slot = features(t)
             context = np.empty(len(slot))
-            for a in range(0, len(slot), 1 << 14):
-                b = slice(a, a + (1 << 14))
-                of_class, of_slot = softmaxes(table, near[:, b], inner[b], slot[b])
-                at = np.arange(len(of_class))
-                context[b] = (of_class[at, slot[b] // SIDE] + of_slot[at, slot[b] % SIDE]) / np.log(10)
+            for a in range(0, len(slot), 1 << 12):
+                b = slice(a, a + (1 << 12))
+                parts = zip(softmaxes(table, near[:, b], inner[b], slot[b]), (slot[b] // SIDE, slot[b] % SIDE), strict=True)
+                context[b] = sum(x[np.arange(len(x)), own] - np.log(total) for (x, _, total), own in parts) / np.log(10)
             words = t.hashes.view(np.int64)
             if len(known):
                 at = np.minimum(np.searchsorted(known, words), len(known) - 1)
