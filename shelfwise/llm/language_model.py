@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm import words as W
@@ -132,6 +132,19 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame) -> Column:
+    """Condition on `n` that holds for as many of the most frequent words as FREQUENT allows, ties whole."""
+    step = F.floor(F.log2("n") * 8)  # a few hundred steps at most, whatever the counts
+    sizes = dict(counts.groupBy(step).count().collect())
+    held, least = 0, max(sizes, default=0) + 1
+    for s in sorted(sizes, reverse=True):
+        held += sizes[s]
+        if held > FREQUENT:
+            break
+        least = s
+    return step >= least
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Per document: doc_id, n_tokens, n_known, train_tokens, base_score and score.
 
@@ -150,8 +163,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     share = room.reshape(SIDE, SIDE)
     start[ROWS - 1 - SIDE:ROWS - 1], start[ROWS - 1] = np.log(share), np.log(share.sum(1))
     table = fit(training, start)
-    least = total // FREQUENT + 1  # no more than FREQUENT words can be this frequent
-    common = counts.where(F.col("n") >= least).orderBy("word").toPandas()
+    frequent = most_frequent(counts)
+    common = counts.where(frequent).orderBy("word").toPandas()
     shared = docs.sparkSession.sparkContext.broadcast(
         (table, np.log10(room), common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
     key = docs.schema["doc_id"].dataType.simpleString()
@@ -189,7 +202,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                           F.posexplode(F.concat(F.array("row"), "rare")).alias("i", "word"))
     found = F.when(F.col("i") > 0, F.col("n"))
     own = ["doc_id", "row", "n_tokens", "n_common", "logs", "context"]
-    sums = (words.join(counts.where(F.col("n") < least), "word", "left").groupBy(*own)
+    sums = (words.join(counts.where(~frequent), "word", "left").groupBy(*own)
             .agg(F.coalesce(F.sum(F.log10(found + 1)), F.lit(0.0)).alias("rest"), F.count(found).alias("n_rare")))
     logs = F.col("logs") + F.col("rest")
     return sums.select("doc_id", "n_tokens", (F.col("n_common") + F.col("n_rare")).alias("n_known"),
