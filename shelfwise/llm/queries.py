@@ -1,10 +1,12 @@
 """Corpus jobs as functions of (spark, data_dir), each over whole tables.
 
-`data_dir` holds `documents`, `labels`, `pages` and `benchmark` as Parquet.
+`data_dir` holds `documents`, `labels`, `pages`, `benchmark` and `embeddings` as Parquet.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ from shelfwise.llm import (
     passages,
     rules,
     toxicity,
+    vector_codes,
     warc,
+    whitening,
 )
 from shelfwise.llm.samples import fold
 
@@ -107,3 +111,23 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold("doc_id", 7) == 2
     scores = language_model.score_texts(docs, docs.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as eight entry numbers, with its error, its label's error and a digest of the codebooks."""
+    codes, books = vector_codes.compress(table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    labels = codes.groupBy(F.col("label").alias("l")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return (codes.join(labels, F.col("label").eqNullSafe(F.col("l")))
+            .select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 32 main directions of all of them, one row for each direction."""
+    rows, found = whitening.whiten(table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    explained = F.array(*(F.lit(float(e)) for e in found.explained)).cast("array<double>")
+    return (rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(found.n).cast("bigint").alias("n"), "deviation",
+                    "whitened", F.element_at(explained, F.col("at") + 1).alias("explained"),
+                    F.lit(found.identity_error).alias("identity_error")))
