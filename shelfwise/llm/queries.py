@@ -18,6 +18,7 @@ from shelfwise.llm import (
     line_quality,
     packing,
     passages,
+    personal_data,
     rules,
     toxicity,
     vector_codes,
@@ -113,6 +114,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the known formats' spans, and all spans."""
+    found = personal_data.personal_data(table(spark, data_dir, "documents"))
+    known = F.filter("spans", lambda s: s["known"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter(known, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(known), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
 def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding as eight entry numbers, with its error, its label's error and a digest of the codebooks."""
     codes, books = vector_codes.compress(table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
