@@ -11,6 +11,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg import Matrices
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
@@ -49,9 +50,13 @@ def numbered(rows: DataFrame) -> DataFrame:
 
 
 def block_matrix(rows: DataFrame, column: str, width: int) -> BlockMatrix:
-    """The arrays of `column` as the rows of a matrix, each at its `place`."""
+    """The arrays of `column` as the rows of a matrix, each at its `place`.
+
+    A multiplication reads the blocks several times, so executors keep them; lost ones are built anew.
+    """
     vectors = rows.select("place", array_to_vector(column).alias("vector"))
-    return IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(vectors, "vector")).toBlockMatrix(BLOCK, width)
+    matrix = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(vectors, "vector")).toBlockMatrix(BLOCK, width)
+    return matrix.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def scatter(matrix: BlockMatrix, n: int) -> np.ndarray:
