@@ -89,7 +89,7 @@ class Texts:
     def __init__(self, texts: pa.Array):
         self.data, self.offsets = W.buffer_of(texts)
         self.words = words = W.spans(self.data, self.offsets, W.ALNUM)
-        h = W.span_hashes(self.data, words.start, words.end)
+        self.hashes = h = W.span_hashes(self.data, words.start, words.end)
         #: Keys of the one and the two words before each word; 0 if its text has fewer.
         self.before = np.zeros((2, len(h)), np.int64)
         if len(h) > 1:
@@ -150,7 +150,7 @@ def followers(keys: np.ndarray):
         for batch in W.chunks(batches):
             texts = Texts(batch.column("text"))
             word, pattern = texts.matches(keys)
-            item = W.span_hashes(texts.data, texts.words.start[word], texts.words.end[word]).astype(np.int64)
+            item = texts.hashes[word].astype(np.int64)
             kind = np.full(len(word), PLAIN)
             for i, start, end in texts.unknown_items(word):
                 kind[i], item[i] = UNKNOWN, item_key(texts.bytes(start, end))

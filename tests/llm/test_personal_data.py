@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfwise.llm import personal_data as P
@@ -67,5 +69,14 @@ def test_patterns_find_unseen_identifiers(spark):
     assert known == {None} | {i for i, t in enumerate(texts) if t and "+49" in t}
 
 
+def test_followers_of_overlapping_patterns_in_a_large_batch():
+    text = "please call 030-1234567 now " * 20_000
+    batch = pa.RecordBatch.from_arrays([pa.array([text])], names=["text"])
+    one, two = P.Texts(batch.column("text")).before[:, 2]
+    keys = np.array(sorted([one, two]))
+    found = [r for b in P.followers(keys)([batch]) for r in b.to_pylist()]
+    assert {(r["pattern"], r["kind"]) for r in found} == {(0, P.UNKNOWN), (1, P.UNKNOWN)} and len(found) == 2
+
+
 def test_no_rows(spark):
     assert P.personal_data(spark.createDataFrame([], "doc_id string, text string")).collect() == []
