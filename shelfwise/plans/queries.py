@@ -15,9 +15,11 @@ from shelfwise.operators import (
     explore,
     forecast,
     kpis,
+    lead_time_forecast,
     ledger,
     orders,
     quality,
+    replenishment,
     star,
 )
 from shelfwise.plans import jobs
@@ -413,6 +415,42 @@ def top_forecast_vs_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.top_forecast_vs_stock(c.alerts, c.t.products)
 
 
+# ---------------------------------------------------------------- deliveries and stock planning
+def supplier_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Context(spark, data_dir).t
+    return replenishment.supplier_delivery_performance(t.purchase_orders, t.receipts, t.suppliers)
+
+
+def recover_missing_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return replenishment.recover_missing_receipts(c.clean, c.t.receipts)
+
+
+def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return replenishment.replenishment_plan(c.recent_demand, c.snapshot, c.t.products, c.t.suppliers,
+                                            c.t.purchase_orders, c.t.receipts)
+
+
+def optimize_safety_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return replenishment.optimize_safety_stock(c.clean, c.snapshot, c.t.products, c.t.purchase_orders, c.t.receipts)
+
+
+def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return replenishment.stock_ageing(c.snapshot, c.t.receipts, c.t.products)
+
+
+def plan_store_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replenishment.plan_store_transfers(Context(spark, data_dir).alerts)
+
+
+def forecast_lead_time_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return lead_time_forecast.forecast_lead_time_demand(c.complete_panel, c.t.products, c.t.suppliers)
+
+
 # ---------------------------------------------------------------- KPI checks and highlights
 def reconcile_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.reconcile_kpis(Context(spark, data_dir))

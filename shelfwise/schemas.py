@@ -64,6 +64,17 @@ ORDER_LINES = _struct(
     ("ingested_at", TimestampType()),
 )
 
+PURCHASE_ORDERS = _struct(
+    ("po_id", LongType()), ("supplier_id", StringType()), ("store_id", StringType()),
+    ("product_id", StringType()), ("ordered_on", DateType()), ("promised_on", DateType()),
+    ("units_ordered", LongType()),
+)
+
+GOODS_RECEIPTS = _struct(
+    ("receipt_id", LongType()), ("po_id", LongType()), ("store_id", StringType()),
+    ("product_id", StringType()), ("received_on", DateType()), ("units_received", LongType()),
+)
+
 SALES_COLUMNS = [f.name for f in ORDER_LINES.fields if f.name != "ingested_at"]
 
 CLEAN_INVENTORY_COLUMNS = [
@@ -86,5 +97,6 @@ LENIENT_LEDGER = _struct(
 __all__ = [
     "BooleanType", "MONEY", "STORES", "SUPPLIERS", "PRODUCTS", "RAW_LEDGER",
     "LEDGER_COLUMNS", "LEDGER_COUNTS", "ORDER_LINES", "SALES_COLUMNS",
+    "PURCHASE_ORDERS", "GOODS_RECEIPTS",
     "CLEAN_INVENTORY_COLUMNS", "LENIENT_LEDGER",
 ]

@@ -1,8 +1,9 @@
-"""The five source tables, read lazily under declared schemas.
+"""The source tables, read lazily under declared schemas.
 
 ``Tables.load(spark, data_dir)`` expects one Parquet file (or folder) per
-table: ``stores``, ``suppliers``, ``products``, ``inventory_ledger`` and
-``order_lines``.  Reading with a declared schema means a type change in the
+table: ``stores``, ``suppliers``, ``products``, ``inventory_ledger``,
+``order_lines`` and, for jobs on deliveries, ``purchase_orders`` and
+``goods_receipts``.  Reading with a declared schema means a type change in the
 export fails the read instead of silently changing results downstream.
 
 ``small_stores`` and ``small_suppliers`` are the masters that do not grow
@@ -42,6 +43,8 @@ SOURCES = {
     "products": ("products", schemas.PRODUCTS),
     "ledger": ("inventory_ledger", schemas.RAW_LEDGER),
     "order_lines": ("order_lines", schemas.ORDER_LINES),
+    "purchase_orders": ("purchase_orders", schemas.PURCHASE_ORDERS),
+    "receipts": ("goods_receipts", schemas.GOODS_RECEIPTS),
 }
 
 
@@ -70,6 +73,8 @@ class Tables:
     products = _source("products")
     ledger = _source("ledger")
     order_lines = _source("order_lines")
+    purchase_orders = _source("purchase_orders")
+    receipts = _source("receipts")
 
     def __init__(self, stores: DataFrame | None = None, suppliers: DataFrame | None = None,
                  products: DataFrame | None = None, ledger: DataFrame | None = None,

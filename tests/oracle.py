@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-SOURCE_TABLES = ["stores", "suppliers", "products", "inventory_ledger", "order_lines"]
+SOURCE_TABLES = ["stores", "suppliers", "products", "inventory_ledger", "order_lines", "purchase_orders",
+                 "goods_receipts"]
 
 
 def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
