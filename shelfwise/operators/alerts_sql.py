@@ -96,3 +96,19 @@ SELECT a.region, a.category, sum(a.current_stock)::BIGINT AS current_inventory,
        count(*) FILTER (WHERE risk_status = 'NORMAL')::BIGINT AS normal_count
 FROM alerts a LEFT JOIN products p ON p.product_id = a.product_id
 GROUP BY a.region, a.category ORDER BY a.region, a.category"""
+
+CHECK_ALERTS_SQL = f"""WITH {ALERT_CTES}
+SELECT 'snapshot_without_alert' AS rule, count(*) AS violations FROM latest l WHERE NOT EXISTS (
+    SELECT 1 FROM alerts a WHERE a.store_id = l.store_id AND a.product_id = l.product_id)
+UNION ALL SELECT 'alert_without_snapshot', count(*) FROM alerts a WHERE NOT EXISTS (
+    SELECT 1 FROM latest l WHERE a.store_id = l.store_id AND a.product_id = l.product_id)
+UNION ALL SELECT 'snapshot_week_stale', count(*) FROM latest WHERE week_start <> (SELECT max(date) FROM panel)
+UNION ALL SELECT 'forecast_week_wrong', count(*) FROM alerts WHERE forecast_date <> inventory_week_start + 7
+UNION ALL SELECT 'key_repeated', count(*) - count(DISTINCT (forecast_date, store_id, product_id)) FROM alerts
+UNION ALL SELECT 'value_missing', count(*) FROM (SELECT * EXCLUDE (weeks_of_supply) FROM alerts) a WHERE NOT (a IS NOT NULL)
+UNION ALL SELECT 'value_invalid', count(*) FROM alerts
+    WHERE least(current_stock, forecast_demand, safety_stock, reorder_point, average_weekly_demand) < 0
+UNION ALL SELECT 'status_invalid', count(*) FROM alerts WHERE risk_status NOT IN ('STOCKOUT_RISK', 'LOW_STOCK', 'OVERSTOCK', 'NORMAL')
+UNION ALL SELECT 'reason_blank', count(*) FROM alerts WHERE trim(risk_reason) = ''
+UNION ALL SELECT 'cover_without_demand', count(*) FROM alerts WHERE weeks_of_supply IS NOT NULL AND average_weekly_demand = 0
+UNION ALL SELECT 'single_status', CASE WHEN count(DISTINCT risk_status) = 1 THEN count(*) ELSE 0 END FROM alerts"""

@@ -9,6 +9,10 @@ model is the only thing that returns to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
@@ -155,6 +159,52 @@ def forest_estimator(num_trees: int = 100, seed: int = 42, max_depth: int = 8,
     )
 
 
+class ForestSettings(NamedTuple):
+    """Settings of a forest to choose between."""
+
+    num_trees: int
+    max_depth: int
+    max_bins: int
+
+    def __str__(self) -> str:
+        return f"{self.num_trees} trees, depth {self.max_depth}, {self.max_bins} bins"
+
+
+CANDIDATES = (ForestSettings(40, 5, 32), ForestSettings(40, 8, 32), ForestSettings(40, 11, 64))
+
+
+def squared_and_absolute(rows: DataFrame, prediction: str = "prediction"):
+    """(rows, mean absolute error, root mean squared error) of a prediction of units_sold."""
+    e = F.col("units_sold") - F.col(prediction)
+    return rows.agg(F.count("*"), F.avg(F.abs(e)), F.sqrt(F.avg(e * e))).first()
+
+
+def tune_forest(split_rows: DataFrame, candidates: Sequence[ForestSettings] = CANDIDATES, weeks: int = 5) -> DataFrame:
+    """Choose forest settings by rolling validation, and only then measure the chosen ones on the holdout.
+
+    Each candidate predicts each of the last `weeks` train weeks, fitted on the weeks before it.  The lowest mean
+    absolute error wins, then the lowest root mean squared error, then the name.  Holdout weeks take no
+    part in the choice.
+    """
+    train, test = (split_rows.where(F.col("split") == s) for s in ("train", "test"))
+    last = [r["date"] for r in train.select("date").distinct().orderBy(F.col("date").desc()).limit(weeks).collect()]
+
+    def predicted(settings: ForestSettings, seen: DataFrame, unseen: DataFrame) -> DataFrame:
+        return forest_model(seen, **settings._asdict()).transform(unseen).select("units_sold", "prediction")
+
+    measured = {}
+    for c in candidates:
+        by_week = [predicted(c, train.where(F.col("date") < F.lit(w)), train.where(F.col("date") == F.lit(w))) for w in last]
+        measured[c] = squared_and_absolute(reduce(DataFrame.union, by_week))
+    naive = squared_and_absolute(train.where(F.col("date").isin(last)), "lag_1")
+    best = min(candidates, key=lambda c: (measured[c][1], measured[c][2], str(c)))
+    holdout = squared_and_absolute(predicted(best, train, test))
+    rows = [(str(c), *measured[c], naive[1], c == best, *(holdout[1:] if c == best else (None, None))) for c in candidates]
+    return split_rows.sparkSession.createDataFrame(
+        rows, "settings string, validation_rows bigint, validation_mae double, validation_rmse double, naive_mae double, "
+              "chosen boolean, holdout_mae double, holdout_rmse double")
+
+
 def forest_model(train_rows: DataFrame, **params):
     """A pooled forest fitted on rows with the six features and units_sold."""
     asm = VectorAssembler(inputCols=FEATURES, outputCol="_features")

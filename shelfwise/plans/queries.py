@@ -6,12 +6,15 @@ wire operators together; the operators hold the logic.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import (
     alerts,
     business,
     cleaning,
+    dashboard,
     explore,
     forecast,
     kpis,
@@ -21,10 +24,12 @@ from shelfwise.operators import (
     quality,
     replenishment,
     star,
+    table_contracts,
 )
 from shelfwise.plans import jobs
 from shelfwise.plans.context import Context
 from shelfwise.session import run_dir
+from shelfwise.sources.tables import delivered_table
 
 
 # ---------------------------------------------------------------- cleaning
@@ -376,6 +381,10 @@ def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.select_model(forecast.forecast_errors(c.holdout), c.holdout)
 
 
+def tune_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.tune_forest(Context(spark, data_dir).split)
+
+
 def next_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return Context(spark, data_dir).next_features
 
@@ -398,6 +407,11 @@ def inventory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Context(spark, data_dir).alerts
 
 
+def check_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return alerts.check_alerts(c.alerts, c.snapshot, c.panel)
+
+
 def alert_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_distribution(Context(spark, data_dir).alerts)
 
@@ -498,6 +512,14 @@ def forecast_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.forecast_measures(c.holdout, c.t.small_stores, c.t.products)
 
 
+def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dashboard page: flagship and express stores from February on, by supplier."""
+    c = Context(spark, data_dir)
+    return dashboard.dashboard_measures(
+        c.sales, c.clean, c.alerts, c.holdout, c.t.stores, c.t.products, c.t.suppliers, by=["supplier_id"],
+        where={"store_type": ["Flagship", "Express"]}, start=dt.date(2024, 2, 1), end=dt.date(2024, 12, 31))
+
+
 def sliced_mom_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.sliced_mom_growth(sales_fact(spark, data_dir), date_dimension(spark, data_dir))
 
@@ -563,6 +585,11 @@ def order_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_load_report(Context(spark, data_dir).t)
 
 
+def check_table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = table_contracts.BASE_TABLES
+    return table_contracts.check_table_contract({name: delivered_table(spark, data_dir, name) for name in names})
+
+
 def demand_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Context(spark, data_dir)
     return forecast.demand_mismatches(c.clean, c.sales)

@@ -36,6 +36,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema) -> DataFra
     return df.select(*[f.name for f in schema.fields])
 
 
+def delivered_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One Parquet table with the columns and types that its files have, for checks before any job reads it."""
+    return spark.read.parquet(_path(data_dir, name))
+
+
 # Table name in the data folder and declared schema of each source table.
 SOURCES = {
     "stores": ("stores", schemas.STORES),

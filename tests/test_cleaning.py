@@ -1,80 +1,82 @@
-"""Ledger cleaning on a small dirty ledger: repeats, spellings, NULL receipts and each rejection rule."""
+"""Ledger cleaning: a simulated ledger passes whole, and faults put into it are found one by one."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import random
+
+import pytest
 
 from shelfwise.operators import cleaning, quality
-from tests.helpers import ledger_row, tables
-
-FIRST = dict(category="dairy & chilled", opening="31", received="0", spoiled="4", sold="9", closing="18")
-BASE = [
-    ledger_row("2024-09-02", **FIRST),
-    ledger_row("2024-09-02", **FIRST),
-    ledger_row("2024-09-09", category="\tDairy & Chilled ", opening="42", received="24", spoiled="2",
-               sold="13", closing="27"),
-    ledger_row("2024-9-16", opening="27", received=None, spoiled="1", sold="6", closing="20"),
+from tests.helpers import chain, simulated_ledger
+
+SPELLINGS = [str.upper, str.lower, str.title, "  {}".format, "{}\t".format, " {} ".format]
+
+#: Column, value as exported, and the reason for which the row is rejected.
+FAULTS = [
+    ("week_start", "2021-02-30", "invalid_date"), ("week_start", "spring", "invalid_date"), ("week_start", None, "invalid_date"),
+    ("week_start", "2021-03-07", "not_monday"),
+    ("category", "Bread & Fruit", "unknown_category"),
+    ("closing_stock", "12 pcs", "invalid_count"), ("spoilage_units", "0.5", "invalid_count"), ("reorder_point", "-20", "invalid_count"),
+    ("safety_stock", None, "invalid_count"), ("lost_sales_units", "1" * 25, "invalid_count"), ("units_received", "?", "invalid_count"),
+    ("stockout_flag", "3", "invalid_flag"),
+    ("store_id", "KIOSK", "unknown_store"), ("product_id", "TEA", "unknown_product"), ("supplier_id", "oven", "unknown_supplier"),
 ]
 
 
-def test_clean_rows_and_summary(spark):
-    t = tables(spark, BASE)
-    clean = cleaning.clean_inventory(t).orderBy("week_start").collect()
-    assert len(clean) == 3
-    assert {r.category for r in clean} == {"Dairy & Chilled"}
-    last = clean[-1]
-    assert last.units_received_raw is None and last.units_received_clean is None
-    assert last.units_received_missing_flag == 1
-    summary = {r.metric: r.value for r in cleaning.cleaning_summary(t).collect()}
-    assert summary["raw_rows"] == 4 and summary["raw_duplicate_rows"] == 1
-    assert summary["clean_rows"] == 3 and summary["canonical_category_count"] == 1
-    assert summary["raw_units_received_missing"] == 1 and summary["quarantined_rows"] == 0
-
-
-def test_balance_and_transition_audits(spark):
-    clean = cleaning.clean_inventory(tables(spark, BASE))
-    bal = {r.check: r.rows for r in quality.audit_stock_balance(clean).collect()}
-    assert bal == {"rule_a_known_rows": 2, "rule_a_known_match": 1, "rule_b_match": 3}
-    tr = {r.check: r.rows for r in quality.audit_week_transitions(clean).collect()}
-    assert tr["transition_rows"] == 2 and tr["transition_seven_day_gaps"] == 2
-    assert tr["transition_known_match"] == 1 and tr["transition_missing_zero_difference"] == 1
-
-
-def _reason(spark, bad_row):
-    t = tables(spark, BASE[:1] + [bad_row])
-    q = cleaning.quarantined_ledger_rows(t).collect()
-    return sorted(r.reason for r in q), cleaning.clean_inventory(t).count()
-
-
-def test_each_rule_rejects(spark):
-    cases = {
-        "invalid_date": ledger_row("mid September"),
-        "not_monday": ledger_row("2024-09-12"),
-        "unknown_category": ledger_row("2024-09-09", category="Lamps"),
-        "invalid_count": ledger_row("2024-09-09", sold="-6"),
-        "invalid_flag": ledger_row("2024-09-09", flag="5"),
-        "unknown_store": ledger_row("2024-09-09", store="S9"),
-        "unknown_product": ledger_row("2024-09-09", product="P9"),
-        "master_mismatch": ledger_row("2024-09-09", supplier="U1 "),
-    }
-    for reason, row in cases.items():
-        got, _ = _reason(spark, row)
-        expected = ["unknown_supplier"] if reason == "master_mismatch" else [reason]
-        assert got == expected, (reason, got)
-    for bad in ("a few", "3.25", "9" * 20):
-        got, _ = _reason(spark, ledger_row("2024-09-09", opening=bad))
-        assert got == ["invalid_count"]
-
-
-def test_conflicting_key_rejects_both_rows(spark):
-    got, clean = _reason(spark, ledger_row("2024-09-02", **FIRST | {"closing": "17"}))
-    assert got == ["conflicting_key", "conflicting_key"] and clean == 0
-
-
-def test_lenient_keeps_invalid_rows_and_zero_fills_receipts(spark):
-    rows = BASE + [ledger_row("2024-09-12", category="pantry goods", sold="n/a")]
-    lenient = cleaning.clean_inventory_lenient(tables(spark, rows).ledger)
-    assert lenient.count() == 4
-    odd = lenient.where(F.col("week_start") == "2024-09-12").first()
-    assert odd.category == "Pantry Goods" and odd.units_sold is None
-    assert lenient.where(F.col("units_received").isNull()).count() == 0
+@pytest.fixture(scope="module")
+def ledger():
+    return simulated_ledger(weeks=8)
+
+
+def test_spellings_and_unpadded_dates_are_tidied(spark, ledger):
+    rng = random.Random(2)
+    rows = [r | {"category": rng.choice(SPELLINGS)(r["category"]), "week_start": r["week_start"].replace("-0", "-")} for r in ledger]
+    clean = cleaning.clean_inventory(chain(spark, rows)).collect()
+    number = lambda r: (r["store_id"], r["product_id"], str(r["week_start"]), r["category"], int(r["opening_stock"]), int(r["closing_stock"]))
+    assert sorted(map(number, ledger)) == sorted(number(r.asDict()) for r in clean)
+
+
+def test_every_fault_is_named_and_nothing_else_is_rejected(spark, ledger):
+    at = random.Random(3).sample(range(len(ledger)), len(FAULTS))
+    rows = [dict(r) for r in ledger]
+    for i, (column, value, _) in zip(at, FAULTS, strict=True):
+        rows[i][column] = value
+    found = cleaning.quarantined_ledger_rows(chain(spark, rows)).collect()
+    key = lambda r: tuple(r[c] for c in ("store_id", "product_id", "week_start", "opening_stock"))
+    assert {key(r.asDict()): r.reason for r in found} == {key(rows[i]): f[2] for i, f in zip(at, FAULTS, strict=True)}
+    assert cleaning.clean_inventory(chain(spark, rows)).count() == len(rows) - len(FAULTS)
+
+
+def test_summary_counts_copies_restatements_and_gaps(spark, ledger):
+    rows = [r | {"units_received": None} if i % 9 == 4 else r for i, r in enumerate(ledger)]
+    copies = rows[:7] + rows[2:5]
+    restated = [r | {"safety_stock": "11"} for r in rows[20:22]]
+    t = chain(spark, rows + copies + restated)
+    got = {r.metric: r.value for r in cleaning.cleaning_summary(t).collect()}
+    gaps = [i for i in range(len(rows)) if i % 9 == 4]
+    assert got == {
+        "raw_rows": len(rows) + 12, "raw_duplicate_rows": 10,
+        "raw_units_received_missing": len(gaps) + sum(r["units_received"] is None for r in copies + restated),
+        "clean_rows": len(rows) - 2, "clean_duplicate_rows": 0,
+        "clean_units_received_missing": len(set(gaps) - {20, 21}), "raw_category_count": 2, "canonical_category_count": 2,
+        "quarantined_rows": 4}
+
+
+def test_audits_of_a_consistent_ledger(spark, ledger):
+    rows = [r | {"units_received": None} if r["week_start"] == "2021-03-15" else r for r in ledger if r["week_start"] != "2021-04-05"]
+    clean = cleaning.clean_inventory(chain(spark, rows))
+    series = len(ledger) // 8
+    balance = {r.check: r.rows for r in quality.audit_stock_balance(clean).collect()}
+    assert balance == {"rule_a_known_rows": 6 * series, "rule_a_known_match": 0, "rule_b_match": 7 * series}
+    moves = {r.check: r.rows for r in quality.audit_week_transitions(clean).collect()}
+    assert moves["transition_rows"] == 6 * series and moves["transition_seven_day_gaps"] == 5 * series
+    assert moves["transition_missing_receipts"] == moves["transition_missing_positive_difference"] == series
+    assert 4 * series <= moves["transition_known_match"] < 5 * series  # after the gap only by chance
+
+
+def test_lenient_ledger_keeps_what_it_cannot_parse(spark, ledger):
+    rows = [r | {"units_sold": "n/a", "units_received": None, "category": "new range "} for r in ledger[:5]] + ledger[5:]
+    lenient = cleaning.clean_inventory_lenient(chain(spark, rows + rows[:3]).ledger).collect()
+    assert len(lenient) == len(ledger)
+    odd = [r for r in lenient if r.category == "New Range"]
+    assert [(r.units_sold, r.units_received) for r in odd] == [(None, 0)] * 5

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,26 +21,36 @@ def _panel(spark, demand=lambda store, i: i, weeks=35):
     return spark.createDataFrame(rows, "date date, store_id string, product_id string, units_sold bigint")
 
 
-def test_lags_and_full_window_means(spark):
-    f = forecast.demand_features(_panel(spark, lambda s, i: 3 * i + 2 if s == "S1" else 50 + 2 * i))
-    r = f.where((F.col("date") == dt.date(2025, 3, 3)) & (F.col("store_id") == "S1")).first()
-    assert (r.lag_1, r.lag_7, r.rolling_mean_7) == (23.0, 5.0, 14.0) and r.rolling_mean_30 is None
-    r2 = f.where((F.col("date") == dt.date(2025, 3, 3)) & (F.col("store_id") == "S2")).first()
-    assert (r2.lag_1, r2.rolling_mean_7) == (64.0, 58.0)
-    late = {row.date: row.rolling_mean_30 for row in f.where("store_id = 'S1'").collect()}
-    assert late[dt.date(2025, 7, 28)] is None and late[dt.date(2025, 8, 4)] == 45.5
-    assert f.where(F.col("date") == dt.date(2024, 12, 30)).count() == 0
+def test_features_equal_a_plain_calculation(spark):
+    rng = random.Random(11)
+    units = {s: [rng.randrange(90) for _ in range(45)] for s in ("S1", "S2")}
+    got = {(r.store_id, (r.date - START).days // 7): r
+           for r in forecast.demand_features(_panel(spark, lambda s, i: units[s][i], weeks=45)).collect()}
+    for (store, i), r in got.items():
+        past = units[store][:i]
+        mean = lambda n, past=past: sum(past[-n:]) / n if len(past) >= n else None
+        assert [r.lag_1, r.lag_7] == [past[-n] if len(past) >= n else None for n in (1, 7)]
+        assert r.rolling_mean_7 == pytest.approx(mean(7)) and r.rolling_mean_30 == pytest.approx(mean(30))
+        assert (r.month, r.week_of_year) == (r.date.month, r.date.isocalendar().week)
+    assert len(got) == 90
 
 
-def test_future_demand_does_not_change_features(spark):
-    cut = dt.date(2025, 8, 4)
-    base = forecast.demand_features(_panel(spark))
-    bumped = forecast.demand_features(_panel(
-        spark, lambda s, i: 9999 if START + dt.timedelta(days=7 * i) >= cut else i))
-    cols = ["date", "store_id", "lag_1", "lag_7", "rolling_mean_7", "rolling_mean_30"]
-    a = base.where(F.col("date") <= cut).select(*cols)
-    b = bumped.where(F.col("date") <= cut).select(*cols)
-    assert a.exceptAll(b).count() == 0
+def _split(spark, bump=0):
+    """Demand with a yearly wave, split in time; `bump` is added in the holdout weeks only."""
+    rng = random.Random(12)
+    units = {(s, i): 30 + round(12 * math.sin(i / 4)) + rng.randrange(9) for s in ("S1", "S2") for i in range(60)}
+    return forecast.chronological_split(forecast.demand_features(
+        _panel(spark, lambda s, i: units[s, i] + bump * (i >= 54), weeks=60)))
+
+
+def test_forest_settings_are_chosen_without_the_holdout(spark):
+    candidates = [forecast.ForestSettings(5, 2, 16), forecast.ForestSettings(5, 6, 16), forecast.ForestSettings(5, 4, 32)]
+    plain, bumped = (forecast.tune_forest(_split(spark, bump), candidates, weeks=3).collect() for bump in (0, 40))
+    assert [r[:6] for r in plain] == [r[:6] for r in bumped] and {r.validation_rows for r in plain} == {6}
+    best = [r for r in plain if r.chosen]
+    assert len(best) == 1 and best[0].validation_mae == min(r.validation_mae for r in plain)
+    assert [r.holdout_mae is None for r in plain] == [not r.chosen for r in plain]
+    assert max(r.holdout_mae or 0 for r in bumped) > best[0].holdout_mae
 
 
 def test_split_keeps_whole_weeks_in_order(spark):
@@ -112,6 +123,35 @@ def test_distribution_and_single_status(spark):
     assert all(r.dominant_warning for r in alerts.alert_distribution(one).collect())
 
 
+ALERT = dict(forecast_date=dt.date(2025, 1, 13), inventory_week_start=START, product_id="P1", current_stock=9, forecast_demand=2.0,
+             safety_stock=3, reorder_point=4, average_weekly_demand=2.5, weeks_of_supply=3.6, risk_status="NORMAL", risk_reason="fine")
+ALERT_SCHEMA = ("store_id string, forecast_date date, inventory_week_start date, product_id string, current_stock bigint, "
+                "forecast_demand double, safety_stock bigint, reorder_point bigint, average_weekly_demand double, "
+                "weeks_of_supply double, risk_status string, risk_reason string")
+
+
+def _checked(spark, changes, **more):
+    """Rules broken by alerts for stores A, B and so on, each with its changes; the snapshot has stores A, B and C."""
+    rows = [tuple((dict(store_id="ABCDEFGHIJ"[i]) | ALERT | c).values()) for i, c in enumerate(changes)]
+    snapshot = spark.createDataFrame([(s, "P1", START) for s in "ABC"], "store_id string, product_id string, week_start date")
+    found = alerts.check_alerts(spark.createDataFrame(rows, ALERT_SCHEMA), snapshot, _panel(spark, weeks=more.pop("weeks", 1)), **more)
+    return {r.rule: r.violations for r in found.collect() if r.violations}
+
+
+def test_alert_checks_find_each_fault(spark):
+    low = dict(risk_status="LOW_STOCK")
+    assert _checked(spark, [{}, low, {}], strict=True) == {}
+    assert _checked(spark, [{}, {}, {}]) == {"single_status": 3}
+    assert _checked(spark, [{}, low, {}, low], weeks=2) == {"alert_without_snapshot": 1, "snapshot_week_stale": 3}
+    assert _checked(spark, [{}, low, {"store_id": "A"}]) == {"snapshot_without_alert": 1, "key_repeated": 1}
+    assert _checked(spark, [{"forecast_demand": float("nan"), "risk_reason": " \t"}, low, {"forecast_date": START, "safety_stock": -1}]) == {
+        "value_invalid": 2, "reason_blank": 1, "forecast_week_wrong": 1}
+    assert _checked(spark, [{"risk_status": "FINE"}, {"reorder_point": None}, {"average_weekly_demand": 0.0}]) == {
+        "status_invalid": 1, "value_missing": 1, "cover_without_demand": 1}
+    with pytest.raises(CheckFailed):
+        _checked(spark, [{}, low], strict=True)
+
+
 def test_recent_average_includes_latest_week(spark):
     avg = {r.store_id: r.average_weekly_demand for r in
            alerts.recent_average_demand(_panel(spark, lambda s, i: (1 if s == "S1" else 101) + i))

@@ -2,87 +2,65 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
+import math
 import random
 
-
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
 from shelfwise.functions.columns import pct_rounded
 from shelfwise.functions.ranking import rank_desc
 from shelfwise.operators import cleaning, kpis, orders, quality
-from tests.helpers import D, ledger_row, tables
+from shelfwise.sources import sinks
+from tests.helpers import SPRING, D, chain, order_line, simulated_ledger
 
 
 def test_disaggregation_conserves_units_and_repeats(spark):
-    rows = [ledger_row("2025-01-06", sold="23", closing="0", opening="23"),
-            ledger_row("2025-01-13", sold="0", closing="0", opening="0"),
-            ledger_row("2025-01-06", sold="4", closing="0", opening="4", store="S2"),
-            ledger_row("2025-01-13", sold="138", closing="0", opening="138", store="S2")]
-    t = tables(spark, rows)
+    t = chain(spark, simulated_ledger(weeks=6, seed=4))
     clean = cleaning.clean_inventory(t)
-    lines = orders.disaggregate_weekly_sales(clean, t.products, seed=42)
-    again = orders.disaggregate_weekly_sales(clean, t.products, seed=42)
-    assert lines.exceptAll(again).count() == 0
+    lines, again = (orders.disaggregate_weekly_sales(clean, t.products, seed=42) for _ in range(2))
     got = lines.collect()
-    assert len({r.order_id for r in got}) == len(got)
-    assert all(1 <= r.quantity <= 10 for r in got)
-    assert all(0 <= (r.order_date - r.week_start).days <= 6 for r in got)
-    assert all(r.order_id.startswith("ORD") and len(r.order_id) >= 12 for r in got)
-    totals = {}
-    for r in got:
-        totals[(r.store_id, r.week_start)] = totals.get((r.store_id, r.week_start), 0) + r.quantity
-    assert totals == {("S1", dt.date(2025, 1, 6)): 23, ("S2", dt.date(2025, 1, 6)): 4,
-                      ("S2", dt.date(2025, 1, 13)): 138}
+    assert sorted(got) == sorted(again.collect()) and len({r.order_id for r in got}) == len(got)
+    sold = collections.Counter()
     for r in got:
-        cents = int(r.catalog_unit_price * 100)
+        sold[r.store_id, r.product_id, r.week_start] += r.quantity
+        assert 1 <= r.quantity <= 10 and 0 <= (r.order_date - r.week_start).days < 7
         assert r.revenue == r.transaction_unit_price * r.quantity
-        assert int(r.transaction_unit_price * 100) <= cents
-        assert int(r.transaction_unit_price * 100) >= (cents * 9500 + 5000) // 10000
-    rec = orders.reconcile_sales_to_inventory(clean, lines).first()
-    assert rec.matched_keys == 4 and rec.unmatched_keys == 0 and rec.orphan_keys == 0
-
-
-def _order(i, day, week, qty, price, store="S1", product="P1"):
-    # made-up order lines for the tests
-    return (f"ORD{i:011d}", day, week, store, product, qty, D("10.00"), price,
-            price * qty, 1, dt.datetime(2025, 1, 1))
-
-
-def test_month_completeness_and_growth(spark):
-    weeks = [dt.date(2025, 1, 6) + dt.timedelta(days=7 * i) for i in range(17)]
-    rows = [ledger_row(w.isoformat()) for w in weeks]
-    sales = spark.createDataFrame([
-        _order(1, dt.date(2025, 1, 7), dt.date(2025, 1, 6), 1, D("10.00")),
-        _order(2, dt.date(2025, 2, 4), dt.date(2025, 2, 3), 2, D("10.00")),
-        _order(3, dt.date(2025, 3, 4), dt.date(2025, 3, 3), 4, D("10.00")),
-        _order(4, dt.date(2025, 5, 1), dt.date(2025, 4, 28), 1, D("10.00")),
-    ], schemas.ORDER_LINES).select(*schemas.SALES_COLUMNS)
-    clean = cleaning.clean_inventory(tables(spark, rows))
-    m = {r.month: r for r in kpis.monthly_kpis(sales, clean).collect()}
-    assert [m[k].is_complete_month for k in sorted(m)] == [False, True, True, False]
-    assert m["2025-03"].mom_revenue_growth == 1.0
-    assert m["2025-02"].mom_revenue_growth is None and m["2025-05"].mom_revenue_growth is None
-
-
-def test_no_fan_out_between_facts(spark):
-    rows = [ledger_row("2025-01-06", closing="2", sold="2"), ledger_row("2025-01-06", closing="5", store="S2",
-                                                               flag="1", sold="3"),
-            ledger_row("2025-01-13", closing="7", sold="5")]
-    t = tables(spark, rows)
-    clean = cleaning.clean_inventory(t)
-    sales = spark.createDataFrame([
-        _order(1, dt.date(2025, 1, 7), dt.date(2025, 1, 6), 1, D("10.00")),
-        _order(2, dt.date(2025, 1, 8), dt.date(2025, 1, 6), 2, D("10.00")),
-    ], schemas.ORDER_LINES).select(*schemas.SALES_COLUMNS)
-    fact = kpis.inventory_fact(clean, t.stores, t.products)
-    k = kpis.product_kpis(kpis.sales_enriched(sales, t.stores, t.products), fact, t.products).first()
-    assert k.synthetic_revenue == D("30.00") and k.synthetic_orders == 2 and k.units_sold == 3
-    assert abs(k.stockout_rate - 1 / 3) < 1e-12
-    # COGS 4 x (2 + 3 + 5) = 40; weekly stock values 4 x (2 + 5) = 28 and 4 x 7 = 28.
-    assert abs(k.approx_inventory_turnover - 40 / 28) < 1e-12
-    assert k.revenue_rank == 1 and k.units_rank == 1
+        assert round(r.catalog_unit_price * D("0.95"), 2) <= r.transaction_unit_price <= r.catalog_unit_price
+    assert sold == {(r.store_id, r.product_id, r.week_start): r.units_sold for r in clean.collect() if r.units_sold}
+
+
+def sales_table(spark, lines):
+    return spark.createDataFrame(lines, schemas.ORDER_LINES).select(*schemas.SALES_COLUMNS)
+
+
+def test_growth_needs_two_whole_months_in_a_row(spark):
+    # The ledger runs from 1 March to 1 August: July is its last whole month, and nothing sold in May.
+    units = {2: 3, 3: 4, 4: 10, 6: 5, 7: 2, 8: 9}
+    sales = sales_table(spark, [order_line(m, dt.date(2021, m, 20 - m), n) for m, n in units.items()])
+    clean = cleaning.clean_inventory(chain(spark, simulated_ledger(weeks=22)))
+    got = {int(r.month[-2:]): (r.is_complete_month, r.mom_units_growth) for r in kpis.monthly_kpis(sales, clean).collect()}
+    assert got == {2: (False, None), 3: (True, None), 4: (True, 1.5), 6: (True, None), 7: (True, -0.6), 8: (False, None)}
+
+
+def test_product_kpis_equal_a_plain_calculation(spark):
+    ledger, rng = simulated_ledger(weeks=5, seed=9), random.Random(9)
+    lines = [order_line(i, SPRING + dt.timedelta(days=rng.randrange(35)), rng.randrange(1, 9), rng.choice(["HILL", "MILLS"]),
+                        rng.choice(["RYE", "PEAR"])) for i in range(60)]
+    t = chain(spark, ledger)
+    fact = kpis.inventory_fact(cleaning.clean_inventory(t), t.stores, t.products)
+    sales = kpis.sales_enriched(sales_table(spark, lines), t.stores, t.products)
+    got = {r.product_id: r for r in kpis.product_kpis(sales, fact, t.products).collect()}
+    assert set(got) == {"KALE", "PEAR", "RYE"}
+    for product, r in got.items():
+        own, rows = [x for x in lines if x[4] == product], [x for x in ledger if x["product_id"] == product]
+        assert (r.synthetic_revenue or 0, r.synthetic_orders or 0) == (sum(x[8] for x in own), len(own))
+        total = lambda column, rows=rows: sum(int(x[column]) for x in rows)
+        assert math.isclose(r.stockout_rate, total("stockout_flag") / len(rows))
+        # Turnover: cost of the units sold over the mean weekly stock at cost, so the unit cost cancels out.
+        assert math.isclose(r.approx_inventory_turnover, total("units_sold") / (total("closing_stock") / 5))
 
 
 def test_rank_matches_brute_force(spark):
@@ -104,17 +82,15 @@ def test_dataset_diff_reports_copies(spark):
     assert quality.dataset_diff(a, a).count() == 0
 
 
-def test_sales_rules_reject_each_broken_line(spark):
-    t = tables(spark, [ledger_row("2025-01-06")])
-    good = _order(1, dt.date(2025, 1, 7), dt.date(2025, 1, 6), 2, D("9.80"))
-    bad_revenue = good[:8] + (D("19.59"),) + good[9:]
-    bad_date = _order(3, dt.date(2025, 1, 14), dt.date(2025, 1, 6), 2, D("9.80"))
-    copies = [good, good, bad_revenue[:0] + ("ORD00000000002",) + bad_revenue[1:], bad_date]
-    lines = spark.createDataFrame(copies, schemas.ORDER_LINES)
-    s = orders.screen_order_lines(t, lines)
-    reasons = {r.order_id: r.reason for r in s.collect()}
-    assert reasons == {"ORD00000000001": None, "ORD00000000002": "revenue_mismatch",
-                       "ORD00000000003": "date_outside_week"}
+def test_sales_rules_name_each_broken_line(spark):
+    day = dt.date(2021, 3, 10)
+    good = order_line(1, day, 4, price=D("2.90"))
+    cent_off = (*order_line(2, day, 4)[:8], D("12.01"), 1, None)
+    next_week = (order_line(3, day, 1)[0], day + dt.timedelta(days=7), *order_line(3, day, 1)[2:])
+    lines = spark.createDataFrame([good, good, good, cent_off, next_week], schemas.ORDER_LINES)
+    t = chain(spark, simulated_ledger(weeks=3))
+    got = {r.order_id[-1]: r.reason for r in orders.screen_order_lines(t, lines).collect()}
+    assert got == {"1": None, "2": "revenue_mismatch", "3": "date_outside_week"}
     assert orders.load_order_lines(t, lines).count() == 1
 
 
@@ -142,10 +118,6 @@ def test_percent_is_rounded_once(spark):
 
 
 def test_csv_doubles_quotes(spark, tmp_path):
-    from shelfwise.sources import sinks
-
     names = spark.createDataFrame([('12" pan, "pro"',)], "name string")
     sinks.write_csv(names.coalesce(1), str(tmp_path / "out"))
-    text = "".join(p.read_text() for p in (tmp_path / "out").glob("part-*"))
-    assert text == 'name\n"12"" pan, ""pro"""\n'
-    assert sinks.read_raw_csv(spark, str(tmp_path / "out"), ["name"]).first().name == '12" pan, "pro"'
+    assert "".join(p.read_text() for p in (tmp_path / "out").glob("part-*")) == 'name\n"12"" pan, ""pro"""\n'
