@@ -29,8 +29,13 @@ PREDICTIONS = {"naive": "naive_prediction", "linear_regression": "linear_regress
                "random_forest": "random_forest_prediction"}
 
 
-def weekly_demand_series(clean: DataFrame, sales: DataFrame) -> DataFrame:
-    """Order-line units per clean ledger key; weeks without orders are true zeros."""
+def weekly_demand_series(clean: DataFrame, sales: DataFrame, strict: bool = False) -> DataFrame:
+    """Order-line units per clean ledger key; weeks without orders are true zeros.
+
+    In strict mode a key of `demand_mismatches` raises CheckFailed.
+    """
+    if strict and (apart := demand_mismatches(clean, sales).count()):
+        raise CheckFailed(f"{apart} keys have other units in orders than in the ledger")
     key = ["week_start", "store_id", "product_id"]
     units = sales.groupBy(*key).agg(F.sum("quantity").alias("_q"))
     return (
@@ -148,8 +153,8 @@ def forest_estimator(num_trees: int = 100, seed: int = 42, max_depth: int = 8,
                      max_bins: int = 32) -> RandomForestRegressor:
     """Regression forest with every feature considered at each split.
 
-    Depth 8 with 32 bins fits several times faster than depth 10 or 12 and,
-    on the weekly panel, gave lower holdout MAE and RMSE than both.
+    Depth 8 with 32 bins had the lowest error of the candidates of `tune_forest`, which
+    compares them on weeks before the holdout.
     """
     return RandomForestRegressor(
         featuresCol="_features", labelCol="units_sold", predictionCol="prediction",

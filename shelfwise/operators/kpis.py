@@ -368,8 +368,7 @@ def reconcile_kpis(product: DataFrame, category: DataFrame, region: DataFrame,
     def totals(df: DataFrame, name: str) -> DataFrame:
         return df.agg(F.sum("synthetic_revenue").alias("_r"), F.sum("units_sold").alias("_u"),
                       F.sum("synthetic_orders").alias("_o")).crossJoin(o).select(
-            ((~F.col("_r").eqNullSafe(F.col("_orev"))).cast("int")
-             + (~F.col("_u").eqNullSafe(F.col("_ounits"))).cast("int")).alias(name),
+            (~(F.col("_r").eqNullSafe(F.col("_orev")) & F.col("_u").eqNullSafe(F.col("_ounits")))).cast("int").alias(name),
             (~F.col("_o").eqNullSafe(F.col("_oorders"))).cast("int").alias(f"{name}_orders"))
 
     def shares(df: DataFrame, name: str) -> DataFrame:

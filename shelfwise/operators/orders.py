@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
-from shelfwise.functions.checks import rule_counts
+from shelfwise.functions.checks import CheckFailed, rule_counts
 from shelfwise.functions.columns import count_if, is_monday
 from shelfwise.functions.ranking import checkpointed, running_offset
 from shelfwise.sources.tables import Tables
@@ -122,8 +122,11 @@ def check_sales(t: Tables) -> DataFrame:
     return dup.unionByName(counted)
 
 
-def reconcile_sales_to_inventory(clean: DataFrame, sales: DataFrame) -> DataFrame:
-    """Order units against ledger units_sold per ledger key, summarised in one row."""
+def reconcile_sales_to_inventory(clean: DataFrame, sales: DataFrame, strict: bool = False) -> DataFrame:
+    """Order units against ledger units_sold per ledger key, summarised in one row.
+
+    In strict mode any unmatched or orphan key raises CheckFailed.
+    """
     key = ["week_start", "store_id", "product_id"]
     orders = sales.groupBy(*key).agg(F.sum("quantity").alias("order_units"))
     ledger = clean.select(*key, "units_sold").withColumn("_in_ledger", F.lit(True))
@@ -144,7 +147,12 @@ def reconcile_sales_to_inventory(clean: DataFrame, sales: DataFrame) -> DataFram
     )
     dates = sales.agg(F.min("order_date").alias("first_order_date"),
                       F.max("order_date").alias("last_order_date"))
-    return summary.crossJoin(dates)
+    found = summary.crossJoin(dates)
+    if strict:
+        r = found.first()
+        if r["unmatched_keys"] or r["orphan_keys"]:
+            raise CheckFailed(f"sales and ledger differ: unmatched={r['unmatched_keys']} orphan={r['orphan_keys']}")
+    return found
 
 
 def disaggregate_weekly_sales(clean: DataFrame, products: DataFrame, seed: int = 42) -> DataFrame:

@@ -15,6 +15,7 @@ from shelfwise.functions.checks import rule_counts, unpivot_row
 from shelfwise.functions.columns import category_key, count_if, is_blank, parse_decimal
 from shelfwise.functions.joins import lookup_side
 from shelfwise.operators.cleaning import canonical_categories, drop_exact_duplicates
+from shelfwise.functions.ranking import running_offset
 from shelfwise.sources.tables import Tables
 
 
@@ -252,10 +253,35 @@ def _iqr_profile(raw: DataFrame, quartiles) -> DataFrame:
 def profile_iqr_outliers(raw: DataFrame) -> DataFrame:
     """Exact IQR profile of the nine ledger counts (linear interpolation between order statistics).
 
-    The exact percentile aggregates a value -> count map per task and merges
-    the maps, so its memory follows the distinct values of a count column.
+    Values are counted first, and running counts over range partitions give each value its places in
+    the order of its column, so no task has to hold all distinct values.  Only one row for each
+    column is broadcast.
     """
-    return _iqr_profile(raw, lambda c: F.percentile(F.col(c), [0.25, 0.75]))
+    vals = _parsed_counts(raw)
+    pairs = F.array(*(F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in schemas.LEDGER_COUNTS))
+    counted = (vals.select(F.explode(pairs).alias("r")).select("r.*").where(F.col("value").isNotNull())
+               .groupBy("field", "value").agg(F.count("*").alias("n")))
+    placed = running_offset(counted, "n", ["field", "value"], "before")
+    columns = placed.groupBy("field").agg(
+        F.min("before").alias("first"), F.sum("n").alias("total"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+    place = F.col("before") - F.col("first")
+
+    def value_at(k: Column) -> Column:
+        return F.max(F.when((place <= k) & (k < place + F.col("n")), F.col("value")))
+
+    def quartile(p: float) -> Column:
+        at = (F.col("total") - 1) * p
+        low = value_at(F.floor(at))
+        return low + (value_at(F.ceil(at)) - low) * F.max(at - F.floor(at))
+
+    profile = (placed.join(F.broadcast(columns), "field").groupBy("field", "min_value", "max_value")
+               .agg(quartile(0.25).alias("q1"), quartile(0.75).alias("q3")))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    beyond = (F.col("value") < F.col("q1") - reach) | (F.col("value") > F.col("q3") + reach)
+    found = (counted.join(F.broadcast(profile), "field").groupBy("field", "min_value", "max_value", "q1", "q3")
+             .agg(F.sum(F.when(beyond, F.col("n")).otherwise(0)).alias("outliers")))
+    every = vals.sparkSession.createDataFrame([(c,) for c in schemas.LEDGER_COUNTS], "field string")
+    return every.join(found, "field", "left").withColumn("outliers", F.coalesce("outliers", F.lit(0)).cast("bigint"))
 
 
 def approx_iqr_outliers(raw: DataFrame, accuracy: int = 10000) -> DataFrame:

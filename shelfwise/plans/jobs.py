@@ -21,6 +21,7 @@ from shelfwise import schemas
 from shelfwise.functions.checks import CheckFailed
 from shelfwise.operators import alerts, business, cleaning, forecast, kpis, orders, quality, star
 from shelfwise.plans.context import Context
+from shelfwise.session import run_dir
 from shelfwise.sources import sinks
 from shelfwise.sources.tables import Tables
 
@@ -72,6 +73,7 @@ def clean_inventory_stage(spark: SparkSession, data_dir: str, out_dir: str,
 def load_order_lines_stage(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Validate order lines, store valid ones as sales and the rest as quarantine."""
     t = Tables.load(spark, data_dir)
+    sinks.write_table(orders.order_load_report(t), _p(out_dir, "order_load_report"))
     screened = orders.screen_order_lines(t).persist()
     sinks.write_table(screened.where(F.col("reason").isNull()).select(*schemas.SALES_COLUMNS),
                       _p(out_dir, "sales"))
@@ -82,6 +84,23 @@ def load_order_lines_stage(spark: SparkSession, data_dir: str, out_dir: str) ->
     return sinks.read_table(spark, _p(out_dir, "sales"))
 
 
+def clean_inventory_lenient_stage(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Store the ledger cleaned under the lenient policy."""
+    path = _p(out_dir, "lenient_inventory")
+    sinks.write_table(cleaning.clean_inventory_lenient(Tables.load(spark, data_dir).ledger), path)
+    return sinks.read_table(spark, path)
+
+
+def disaggregate_weekly_sales_stage(spark: SparkSession, data_dir: str, out_dir: str, seed: int = 42) -> DataFrame:
+    """Store synthetic order lines and check that each ledger week's units are all there."""
+    c = Context(spark, data_dir)
+    path = _p(out_dir, "synthetic_sales")
+    sinks.write_table(orders.disaggregate_weekly_sales(c.clean, c.t.products, seed), path)
+    stored = sinks.read_table(spark, path)
+    orders.reconcile_sales_to_inventory(c.clean, stored, strict=True)
+    return stored
+
+
 def published_context(spark: SparkSession, data_dir: str, out_dir: str) -> Context:
     """A context whose clean ledger and sales are the stored tables."""
     return Context(spark, data_dir,
@@ -208,11 +227,11 @@ def export_kpi_tables(spark: SparkSession, data_dir: str, out_dir: str, strict:
     """Compute, cross-check and export the KPI tables; returns the formatted headline table."""
     c = ctx if ctx is not None else Context(spark, data_dir)
     computed = kpi_tables(c)
-    # Each KPI table is computed once and stored; the cross-checks and the
-    # text exports read the stored copies.
-    tables = {}
+    # Each KPI table is computed once and stored apart from the exports; the cross-checks and
+    # the text exports read the stored copies.
+    tables, apart = {}, run_dir(spark, "kpi_tables")
     for name, df in computed.items():
-        path = _p(out_dir, f"kpi_tables/{name}")
+        path = _p(apart, name)
         sinks.write_table(df, path)
         tables[name] = sinks.read_table(spark, path)
     checks = reconcile_kpis(c, tables)
@@ -251,11 +270,11 @@ def forecast_and_alert(spark: SparkSession, data_dir: str, out_dir: str, strict:
                        ctx: Context | None = None) -> DataFrame:
     """Forecast next week with a refitted forest, store it, classify risk and store the alerts."""
     c = ctx if ctx is not None else Context(spark, data_dir)
-    inputs = alerts.check_alert_inputs(c.snapshot, c.complete_panel, c.t.suppliers)
+    sinks.write_table(alerts.check_alert_inputs(c.snapshot, c.complete_panel, c.t.suppliers), _p(out_dir, "alert_input_checks"))
     if strict:
         from shelfwise.functions.checks import require
 
-        require(inputs, "alert inputs")
+        require(sinks.read_table(spark, _p(out_dir, "alert_input_checks")), "alert inputs")
     fpath = _p(out_dir, "next_week_forecast")
     sinks.write_table(c.next_week_forest, fpath)
     fc = sinks.read_table(spark, fpath)

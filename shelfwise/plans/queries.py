@@ -34,7 +34,7 @@ from shelfwise.sources.tables import delivered_table
 
 # ---------------------------------------------------------------- cleaning
 def clean_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Context(spark, data_dir).clean
+    return jobs.clean_inventory_stage(spark, data_dir, run_dir(spark, "clean_inventory"))
 
 
 def quarantined_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def quarantined_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_inventory_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Context(spark, data_dir).lenient
+    return jobs.clean_inventory_lenient_stage(spark, data_dir, run_dir(spark, "clean_inventory_lenient"))
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- order lines
 def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Context(spark, data_dir).sales
+    return jobs.load_order_lines_stage(spark, data_dir, run_dir(spark, "load_order_lines"))
 
 
 def check_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +65,7 @@ def reconcile_sales_to_inventory(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def disaggregate_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = Context(spark, data_dir)
-    return orders.disaggregate_weekly_sales(c.clean, c.t.products, seed=42)
+    return jobs.disaggregate_weekly_sales_stage(spark, data_dir, run_dir(spark, "disaggregate_weekly_sales"))
 
 
 # ---------------------------------------------------------------- business queries
@@ -369,7 +368,7 @@ def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Context(spark, data_dir).holdout
+    return jobs.forecast_backtest(spark, data_dir, run_dir(spark, "forecast_backtest"))
 
 
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,7 +416,7 @@ def alert_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_and_alert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Context(spark, data_dir).forest_alerts
+    return jobs.forecast_and_alert(spark, data_dir, run_dir(spark, "forecast_and_alert"))
 
 
 def high_risk_items(spark: SparkSession, data_dir: str) -> DataFrame:
