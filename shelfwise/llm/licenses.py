@@ -1,6 +1,6 @@
 """License statements found by an exact containment join with templates.
 
-A text's words are cut into overlapping blocks.  Tokens are ordered by their frequency in
+A text's words are cut into overlapping blocks, long enough for each template.  Tokens are ordered by their frequency in
 the corpus, rarest first.  A block that holds enough of a template must hold one of the
 template's first tokens (prefix filter), must have enough tokens (length filter), and
 enough of both must follow the shared token (position filter); what passes is counted exactly.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.sql_words import plain_words
 from shelfwise.llm.storage import stored
 
-STRIDE = 16  # words from one block to the next; blocks are twice as long, so 17 words in a row always share one
+STRIDE = 16  # least number of words from one block to the next
 
 
 class Template(NamedTuple):
@@ -28,6 +28,14 @@ class Template(NamedTuple):
     text: str
     phrase: bool = False
 
+    @property
+    def stride(self) -> int:
+        """Words from one block to the next: STRIDE, doubled until the template fits.
+
+        Blocks are twice as long, so the words of a statement always share one.
+        """
+        return STRIDE << max(0, (len(self.text.split()) - 1) // STRIDE).bit_length()
+
 
 TEMPLATES = [
     Template("cc-by", "cc by", True),
@@ -39,6 +47,19 @@ TEMPLATES = [
     Template("mpl", "subject to the terms of the mozilla public license"),
     Template("gpl-notice", "licensed under the gnu general public license version"),
     Template("cc-notice", "licensed under a creative commons attribution license"),
+    # The grants and conditions of common licenses, as their texts state them.
+    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+                    "documentation files the software to deal in the software without restriction including without limitation "
+                    "the rights to use copy modify merge publish distribute sublicense and or sell copies of the software"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+                    "granted provided that the above copyright notice and this permission notice appear in all copies"),
+    Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that "
+                    "the following conditions are met redistributions of source code must retain the above copyright notice this "
+                    "list of conditions and the following disclaimer"),
+    Template("apache-2.0", "unless required by applicable law or agreed to in writing software distributed under the license is "
+                           "distributed on an as is basis without warranties or conditions of any kind either express or implied"),
+    Template("gpl-notice", "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+                           "general public license as published by the free software foundation"),
 ]
 
 #: Words too common to tell licenses apart; they are left out of templates that are not phrases.
@@ -56,9 +77,9 @@ def template_index(spark: SparkSession, templates: list[Template], order: dict[s
     for t in templates:
         own = sorted(set(tokens(t)), key=lambda w: (order.get(w, 0), w))
         need = len(own) if t.phrase else math.ceil(percent * len(own) / 100)
-        rows += [(t.label, t.phrase, tokens(t), own, need, w, i) for i, w in enumerate(own[:len(own) - need + 1])]
+        rows += [(t.label, t.phrase, t.stride, tokens(t), own, need, w, i) for i, w in enumerate(own[:len(own) - need + 1])]
     return F.broadcast(spark.createDataFrame(
-        rows, "label string, phrase boolean, words array<string>, own array<string>, need int, token string, i int"))
+        rows, "label string, phrase boolean, stride int, words array<string>, own array<string>, need int, token string, i int"))
 
 
 def starts(held: str, words: str) -> Column:
@@ -75,7 +96,8 @@ def license_statements(docs: DataFrame, templates: list[Template] = TEMPLATES, p
 
     `at` is the place of a phrase's first word, or the first word of a block that holds at least
     `percent` of another template's tokens, as `share` says.  Null and empty texts have no words.
-    Rows equal in id and text give one row; null ids are kept; other columns are ignored.
+    Texts of any length are searched whole.  Rows equal in id and text give one row; null ids are kept; other
+    columns are ignored.
     """
     spark = docs.sparkSession
     known = sorted({w for t in templates for w in tokens(t)})  # as many as the templates have, not the corpus
@@ -87,14 +109,15 @@ def license_statements(docs: DataFrame, templates: list[Template] = TEMPLATES, p
     rank = F.create_map(*(F.lit(x) for w in known for x in (w, order.get(w, 0))))
 
     words = texts.select("doc_id", "text_hash", F.explode("held").alias("h"))
-    block = F.floor(F.col("h.at") / STRIDE)
-    blocks = (words.select("doc_id", "text_hash", "h", F.explode(F.array(block, block - 1)).alias("block"))
+    strides = sorted({t.stride for t in templates})
+    around = [F.struct(F.lit(n).alias("stride"), (F.floor(F.col("h.at") / n) - k).alias("number")) for n in strides for k in (0, 1)]
+    blocks = (words.select("doc_id", "text_hash", "h", F.explode(F.array(*around)).alias("block"))
               .groupBy("doc_id", "text_hash", "block").agg(F.collect_set("h").alias("held"))
               .select("*", F.array_sort(F.array_distinct(F.transform("held.word", lambda w: F.struct(
-                  F.get(F.map_values(F.map_filter(rank, lambda k, v: k == w)), F.lit(0)).alias("rank"), w.alias("word"))))).alias("own"))
-              .select("doc_id", "text_hash", "block", "held", F.col("own.word").alias("tokens")))
+                  F.try_element_at(rank, w).alias("rank"), w.alias("word"))))).alias("own"))
+              .select("doc_id", "text_hash", "block.stride", "held", F.col("own.word").alias("tokens")))
     rows = (blocks.select("*", F.posexplode("tokens").alias("j", "token"))
-            .join(template_index(spark, templates, order, percent), "token")
+            .join(template_index(spark, templates, order, percent), ["token", "stride"])
             .where(F.size("tokens") >= F.col("need"))
             .where(F.least(F.size("own") - F.col("i"), F.size("tokens") - F.col("j")) >= F.col("need")))
     share = F.size(F.array_intersect("tokens", "own"))

@@ -178,21 +178,21 @@ def train_quality(docs: DataFrame, labels: DataFrame, limit: int = 1500, longest
     return fit(*labelled_texts(docs, labels, "quality", limit, longest))
 
 
-def score_quality(docs: DataFrame, field: Field) -> DataFrame:
-    """Every column of `docs` and `quality_score` (0 to 1, higher: likelier good), over whole texts.
+def score_quality(docs: DataFrame, field: Field, out: str = "quality_score") -> DataFrame:
+    """Every column of `docs` and `out` (0 to 1, higher: likelier good), over whole texts.
 
     Null and empty texts have no bad line and are scored as such; rows are independent.
-    An existing column `quality_score` is replaced.
+    An existing column `out` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(field)  # a few dozen weights
-    kept = docs.drop("quality_score")
+    kept = docs.drop(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         f = shared.value
         for part in W.chunks(batches):
             odds = f.slope * document_means(lines_of(part.column("text")), f.weight, f.stay) + f.bias
             score = pa.array(1 / (1 + np.exp(-np.clip(odds, -50, 50))))
-            yield pa.RecordBatch.from_arrays([*part.columns, score], names=[*part.schema.names, "quality_score"])
+            yield pa.RecordBatch.from_arrays([*part.columns, score], names=[*part.schema.names, out])
 
-    schema = StructType([*kept.schema, StructField("quality_score", DoubleType())])
+    schema = StructType([*kept.schema, StructField(out, DoubleType())])
     return kept.mapInArrow(run, schema)

@@ -93,12 +93,11 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page written to WARC archives and read back from them."""
+    """Every page written to WARC archives and read back from them; a null id is written as an empty one."""
     pages = table(spark, data_dir, "pages")
-    kind = pages.schema["page_id"].dataType
+    own_id = lambda c: F.nullif(F.col(c), F.lit("")).cast(pages.schema["page_id"].dataType).alias
     return (warc.read_archives(warc.archive_pages(pages).repartition(64)).where("problem is null")
-            .select(F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-                    F.col("refers_to").cast(kind).alias("refers_to")))
+            .select(own_id("record_id")("page_id"), "payload_bytes", "payload_digest", "record_type", own_id("refers_to")("refers_to")))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,3 +31,19 @@ def test_reworded_statement_is_found(spark):
     rows = [(1, "foo bar released today under an MIT style license foo"), (2, "a license to release fish")]
     found = {r.doc_id: {f.label for f in r.found} for r in license_statements(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {1: {"mit"}, 2: set()}
+
+
+def test_long_statements_are_found_wherever_they_stand(spark):
+    from shelfwise.llm.licenses import TEMPLATES, Template, license_statements
+
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(60)]
+    templates = [*TEMPLATES, Template("house", " ".join(words))]
+    rows = []
+    for i in range(40):
+        told = words if i % 2 else rng.sample(words, 40)  # whole, or two thirds of it
+        rows.append((i, " ".join(["other"] * rng.randrange(200) + told + ["text"] * rng.randrange(200))))
+    mit = next(t.text for t in TEMPLATES if t.label == "mit" and len(t.text) > 100)
+    rows.append((100, "x " * 77 + mit.replace("copies", "duplicates").capitalize()))
+    found = license_statements(spark.createDataFrame(rows, "doc_id long, text string"), templates).collect()
+    assert {r.doc_id: {f.label for f in r.found} for r in found} == {i: {"house"} if i % 2 else set() for i in range(40)} | {100: {"mit"}}

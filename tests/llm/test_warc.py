@@ -36,3 +36,13 @@ def test_salvage_recovers_all_undamaged_records():
         assert sum(bool(e.problem) for e in entries) == 3
         assert entries[-1].end == len(b"".join(broken))
     assert list(warc.salvage(b"")) == []
+
+
+def test_pages_without_an_id_come_back(spark, tmp_path):
+    from shelfwise.llm import queries
+
+    pages = [(None, "u", "<p>one</p>"), (3, "u", "<p>one</p>"), (None, "u", None), (4, None, "")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = queries.archived_pages(spark, str(tmp_path)).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to) for r in found) == [
+        (0, 0, "revisit", 4), (0, 10, "revisit", 3), (3, 10, "response", None), (4, 0, "response", None)]
