@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import decontamination, jaccard_join, line_quality, packing, passages
-from shelfwise.llm.storage import stored
+from shelfwise.llm.storage import stored, unused
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the line classifier, fitted on the labelled ones, finds more likely good than bad."""
     field = line_quality.train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return line_quality.score_quality(docs, field).where(F.col("quality_score") >= 0.5).select(docs.columns)
+    score = unused(docs, "quality_score")
+    return line_quality.score_quality(docs, field, score).where(F.col(score) >= 0.5).select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
