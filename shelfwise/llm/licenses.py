@@ -63,7 +63,8 @@ TEMPLATES = [
 ]
 
 #: Words too common to tell licenses apart; they are left out of templates that are not phrases.
-COMMON = {"a", "and", "in", "of", "the", "to"}
+COMMON = set("a all an and any are as at be by can for from has have in is it not of on or so that the this to under was "
+             "with without you your".split())
 
 
 def tokens(template: Template) -> list[str]:
@@ -78,7 +79,7 @@ def template_index(spark: SparkSession, templates: list[Template], order: dict[s
         own = sorted(set(tokens(t)), key=lambda w: (order.get(w, 0), w))
         need = len(own) if t.phrase else math.ceil(percent * len(own) / 100)
         rows += [(t.label, t.phrase, t.stride, tokens(t), own, need, w, i) for i, w in enumerate(own[:len(own) - need + 1])]
-    return F.broadcast(spark.createDataFrame(
+    return F.broadcast(spark.createDataFrame(  # as many rows as the templates have words, at most
         rows, "label string, phrase boolean, stride int, words array<string>, own array<string>, need int, token string, i int"))
 
 
@@ -108,7 +109,11 @@ def license_statements(docs: DataFrame, templates: list[Template] = TEMPLATES, p
     order = {r.word: i for i, r in enumerate(sorted(counted, key=lambda r: (r["count"], r.word)))}
     rank = F.create_map(*(F.lit(x) for w in known for x in (w, order.get(w, 0))))
 
-    words = texts.select("doc_id", "text_hash", F.explode("held").alias("h"))
+    index = template_index(spark, templates, order, percent)
+    first = [r.token for r in index.select("token").distinct().collect()]
+    # A text without any template's first tokens has no statement, and is never cut into blocks.
+    words = (texts.where(F.exists("held", lambda h: h["word"].isin(first)))
+             .select("doc_id", "text_hash", F.explode("held").alias("h")))
     strides = sorted({t.stride for t in templates})
     around = [F.struct(F.lit(n).alias("stride"), (F.floor(F.col("h.at") / n) - k).alias("number")) for n in strides for k in (0, 1)]
     blocks = (words.select("doc_id", "text_hash", "h", F.explode(F.array(*around)).alias("block"))
@@ -117,7 +122,7 @@ def license_statements(docs: DataFrame, templates: list[Template] = TEMPLATES, p
                   F.try_element_at(rank, w).alias("rank"), w.alias("word"))))).alias("own"))
               .select("doc_id", "text_hash", "block.stride", "held", F.col("own.word").alias("tokens")))
     rows = (blocks.select("*", F.posexplode("tokens").alias("j", "token"))
-            .join(template_index(spark, templates, order, percent), ["token", "stride"])
+            .join(index, ["token", "stride"])
             .where(F.size("tokens") >= F.col("need"))
             .where(F.least(F.size("own") - F.col("i"), F.size("tokens") - F.col("j")) >= F.col("need")))
     share = F.size(F.array_intersect("tokens", "own"))
