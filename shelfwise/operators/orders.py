@@ -89,10 +89,11 @@ def quarantined_order_lines(t: Tables, lines: DataFrame | None = None) -> DataFr
     return s.where(F.col("reason").isNotNull()).select(*schemas.SALES_COLUMNS, "reason")
 
 
-def order_load_report(t: Tables) -> DataFrame:
+def order_load_report(t: Tables, screened: DataFrame | None = None) -> DataFrame:
     """Rows read, copies dropped, invalid and written by the sales load."""
     read = t.order_lines.agg(F.count(F.lit(1)).alias("rows_read"))
-    s = screen_order_lines(t).agg(
+    screened = screened if screened is not None else screen_order_lines(t)
+    s = screened.agg(
         F.count(F.lit(1)).alias("distinct_rows"),
         count_if(F.col("reason").isNotNull()).alias("invalid_rows"),
         count_if(F.col("reason").isNull()).alias("rows_written"),

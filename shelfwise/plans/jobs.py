@@ -73,13 +73,13 @@ def clean_inventory_stage(spark: SparkSession, data_dir: str, out_dir: str,
 def load_order_lines_stage(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Validate order lines, store valid ones as sales and the rest as quarantine."""
     t = Tables.load(spark, data_dir)
-    sinks.write_table(orders.order_load_report(t), _p(out_dir, "order_load_report"))
     screened = orders.screen_order_lines(t).persist()
     sinks.write_table(screened.where(F.col("reason").isNull()).select(*schemas.SALES_COLUMNS),
                       _p(out_dir, "sales"))
     sinks.write_table(screened.where(F.col("reason").isNotNull())
                       .select(*schemas.SALES_COLUMNS, "reason"),
                       _p(out_dir, "quarantined_order_lines"))
+    sinks.write_table(orders.order_load_report(t, screened), _p(out_dir, "order_load_report"))
     screened.unpersist()
     return sinks.read_table(spark, _p(out_dir, "sales"))
 
