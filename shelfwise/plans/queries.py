@@ -20,6 +20,7 @@ from shelfwise.operators import (
     kpis,
     lead_time_forecast,
     ledger,
+    order_policies,
     orders,
     quality,
     replenishment,
@@ -459,6 +460,11 @@ def plan_store_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return replenishment.plan_store_transfers(Context(spark, data_dir).alerts)
 
 
+def replay_order_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Context(spark, data_dir)
+    return order_policies.replay_order_policies(c.clean, c.t.products, c.t.suppliers)
+
+
 def forecast_lead_time_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Context(spark, data_dir)
     return lead_time_forecast.forecast_lead_time_demand(c.complete_panel, c.t.products, c.t.suppliers)
