@@ -88,7 +88,10 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # One entry without a match keeps each document in the result, so texts are read once.
     seeds = (hashed(docs.select("doc_id", "text"), "doc_id", F.xxhash64("text").alias("text_hash"))
              .select("doc_id", "text_hash", F.size("h").alias("n_words"),
-                     F.explode(F.concat(lone, *(F.coalesce(p, F.array().cast(SEEDS)) for p in parts))).alias("f"))
+                     F.concat(lone, *(F.coalesce(p, F.array().cast(SEEDS)) for p in parts)).alias("f"))
+             # Words are counted before, so that no exploded row carries the hashes along.  Every text has an entry; the outer form
+             # keeps the optimizer from computing all of them a second time to test for one.
+             .select("doc_id", "text_hash", "n_words", F.explode_outer("f").alias("f"))
              .select("doc_id", "text_hash", "n_words", "f.*"))
     found = seeds.alias("d").join((F.broadcast(windows) if few else windows).alias("b"), ["hash", "length"], "left")
     left, right = equal_words(range(SIDE - 1, -1, -1)), equal_words(range(SIDE + GRAM, GRAM + 2 * SIDE))

@@ -70,3 +70,11 @@ def test_only_clean_documents_stay(spark):
     items = spark.createDataFrame([(7, text)], "item_id long, text string")
     assert {r.item_id for r in decontamination.drop_contaminated(docs, items).collect()} == {"b", "c"}
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == 3
+
+
+def test_passage_at_the_end_of_a_very_long_text(spark):
+    item = " ".join(f"item{i}" for i in range(25))
+    docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(500_000)) + " " + item)], "doc_id long, text string")
+    row = decontamination.contaminated_words(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).first()
+    assert (row.n_words, row.items) == (500_025, [7])
+    assert {k for s in row.spans for k in range(s.start, s.end)} == set(range(500_000, 500_025))
