@@ -27,16 +27,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise import schemas
 from shelfwise.functions.columns import money, month_label
-from shelfwise.operators.orders import screen_order_lines
+from shelfwise.operators.orders import with_reasons
 from shelfwise.sources.tables import Tables
 
 LINE_COLUMNS = [f.name for f in schemas.ORDER_LINES.fields]
+BATCH_BYTES = 256 << 20  # of files that one micro-batch takes in
 
 
-def read_order_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Order-line files as a stream under the declared schema (no inference)."""
+def read_order_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Order-line files as a stream under the declared schema (no inference).
+
+    A micro-batch takes files up to `batch_bytes`, at least one, so the number of batches
+    follows the amount of data and not the number of files it arrives in.
+    """
     return (spark.readStream.schema(schemas.ORDER_LINES)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+            .option("maxBytesPerTrigger", batch_bytes).parquet(source))
 
 
 def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -65,29 +70,34 @@ def sales_table(spark: SparkSession, path: str) -> DataFrame:
 def accept_batch(batch: DataFrame, t: Tables, lines_path: str, quarantine_path: str) -> DataFrame:
     """Validate one batch, store its new valid lines and quarantine the invalid ones.
 
-    Returns the distinct valid lines of the batch (new or already stored),
-    persisted, so callers can tell which partitions the batch touched; the
-    caller unpersists them when the batch is done.
+    Returns the distinct lines of the batch (new or already stored) with the
+    `reason` that makes them invalid, persisted, so callers can tell which
+    partitions the batch touched; the caller unpersists them when the batch is done.
     """
     spark = batch.sparkSession
-    distinct = batch.select(*LINE_COLUMNS).distinct()
-    sales_part = distinct.select(*schemas.SALES_COLUMNS, "ingested_at")
-    screened = screen_order_lines(t, sales_part.drop("ingested_at")).join(
-        distinct.select("order_id", "ingested_at"), "order_id")
-    valid = screened.where(F.col("reason").isNull()).select(*LINE_COLUMNS).persist()
-    invalid = screened.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason")
+    # A line without an id could not be recognised when it comes again.
+    distinct = (batch.where(F.col("order_id").isNotNull()).groupBy(*schemas.SALES_COLUMNS)
+                .agg(F.min("ingested_at").alias("ingested_at")))
+    screened = with_reasons(t, distinct).select(*LINE_COLUMNS, "reason").persist()
+    valid = screened.where(F.col("reason").isNull()).select(*LINE_COLUMNS)
+    invalid = screened.where(F.col("reason").isNotNull())
     stored = accepted_lines(spark, lines_path)
     new = valid
     if stored is not None:
         weeks = valid.select("week_start").distinct()
         known = stored.join(F.broadcast(weeks), "week_start", "left_semi").select("order_id")
         new = valid.join(known, "order_id", "left_anti")
-    new.write.mode("append").partitionBy("week_start").parquet(lines_path)
+    _by_partition(new, "week_start").write.mode("append").partitionBy("week_start").parquet(lines_path)
     seen = _try_read(spark, quarantine_path)
     if seen is not None:
         invalid = invalid.join(seen.select("order_id"), "order_id", "left_anti")
-    invalid.write.mode("append").parquet(quarantine_path)
-    return valid
+    invalid.hint("rebalance").write.mode("append").parquet(quarantine_path)
+    return screened
+
+
+def _by_partition(df: DataFrame, key: str) -> DataFrame:
+    """The rows gathered by partition value, so that each partition gets few files."""
+    return df.hint("rebalance", key)
 
 
 def _replace_partitions(df: DataFrame, path: str, key: str) -> None:
@@ -238,11 +248,12 @@ def rollup_order_stream(stream: DataFrame, t: Tables, rollup: Rollup, lines_path
     in the first batch after the period closes.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        touched = accept_batch(batch, t, lines_path, quarantine_path)
+        screened = accept_batch(batch, t, lines_path, quarantine_path)
+        touched = screened.where(F.col("reason").isNull())
         rollup.refresh(batch.sparkSession, touched, lines_path, agg_path, late_path)
         if closed_path is not None:
             rollup.emit_closed(batch.sparkSession, touched, agg_path, closed_path)
-        touched.unpersist()
+        screened.unpersist()
 
     return (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
