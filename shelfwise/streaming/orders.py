@@ -101,7 +101,7 @@ def _by_partition(df: DataFrame, key: str) -> DataFrame:
 
 
 def _replace_partitions(df: DataFrame, path: str, key: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_by_partition(df, key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(key).parquet(path))
 
 
