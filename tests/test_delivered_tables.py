@@ -64,6 +64,12 @@ def test_text_exports_keep_every_value(spark, tmp_path):
     assert check(changed)[0].rows_differing == 2
 
 
+def test_a_large_export_is_written_in_files_of_limited_size(spark, tmp_path):
+    text_exports.write_text_export(spark.range(2 * text_exports.FILE_ROWS + 1).coalesce(1), str(tmp_path / "ids"))
+    assert len(list((tmp_path / "ids").glob("*.csv"))) == 3
+    assert text_exports.read_text_export(spark, str(tmp_path / "ids"), spark.range(0).schema).distinct().count() == 2 * text_exports.FILE_ROWS + 1
+
+
 @pytest.mark.parametrize(("kind", "good", "bad"), [
     ("date", ["2020-02-29", ""], ["2021-02-29", "2020-2-9", "soon"]),
     ("bigint", ["7", "-7"], ["7.5", "x", "9" * 20]),
