@@ -2,17 +2,18 @@
 
 Every micro-batch goes through ``foreachBatch``:
 
-1. copies inside the batch collapse and each line is validated with the
-   sales rules; invalid lines go to a quarantine table;
+1. each line is validated with the sales rules; invalid lines go to a quarantine table;
 2. valid lines whose order_id is already stored are dropped (an anti join
-   restricted to the batch's week_start partitions), the rest are appended
-   to the *accepted lines* table, partitioned by week_start;
-3. aggregates (weekly demand, monthly revenue, daily store revenue) recompute
-   only the partitions the batch touched, from the accepted lines, and
-   replace those partitions (dynamic partition overwrite).
-
-Step 3 is a pure function of the accepted lines, and step 2 never stores an
-id twice, so replaying a batch after a failure or restarting the query from
+   restricted to the batch's week_start partitions), copies inside the batch
+   collapse, and the rest are appended to the *accepted lines* table,
+   partitioned by batch and week_start;
+3. aggregates (weekly demand, monthly revenue, daily store revenue) are totals of
+   the lines that each batch added, kept in one partition per batch, and are summed
+   over the batches when they are read.  So a batch costs what it brings, however
+   many lines are stored and however old the periods are that it touches.
+
+The totals of a batch are a pure function of its accepted lines, and step 2 never
+stores an id twice, so replaying a batch after a failure or restarting the query from
 its checkpoint gives the same tables.  A line counts "on time" when it was
 ingested before its period's deadline; later lines are kept apart as late.
 """
@@ -32,6 +33,8 @@ from shelfwise.sources.tables import Tables
 
 LINE_COLUMNS = [f.name for f in schemas.ORDER_LINES.fields]
 BATCH_BYTES = 256 << 20  # of files that one micro-batch takes in
+BATCH = "batch"  # partition column: the micro-batch that added a row
+LATE = "is_late"
 
 
 def read_order_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -67,32 +70,31 @@ def sales_table(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*schemas.SALES_COLUMNS)
 
 
-def accept_batch(batch: DataFrame, t: Tables, lines_path: str, quarantine_path: str) -> DataFrame:
-    """Validate one batch, store its new valid lines and quarantine the invalid ones.
-
-    Returns the distinct lines of the batch (new or already stored) with the
-    `reason` that makes them invalid, persisted, so callers can tell which
-    partitions the batch touched; the caller unpersists them when the batch is done.
-    """
+def accept_batch(batch: DataFrame, batch_id: int, t: Tables, lines_path: str, quarantine_path: str) -> None:
+    """Validate one batch, store its new valid lines under its id and quarantine the invalid ones."""
     spark = batch.sparkSession
     # A line without an id could not be recognised when it comes again.
-    distinct = (batch.where(F.col("order_id").isNotNull()).groupBy(*schemas.SALES_COLUMNS)
-                .agg(F.min("ingested_at").alias("ingested_at")))
-    screened = with_reasons(t, distinct).select(*LINE_COLUMNS, "reason").persist()
-    valid = screened.where(F.col("reason").isNull()).select(*LINE_COLUMNS)
-    invalid = screened.where(F.col("reason").isNotNull())
+    screened = with_reasons(t, batch.where(F.col("order_id").isNotNull()))
+    new = screened.where(F.col("reason").isNull()).select(*LINE_COLUMNS)
     stored = accepted_lines(spark, lines_path)
-    new = valid
     if stored is not None:
-        weeks = valid.select("week_start").distinct()
+        weeks = batch.select("week_start").distinct()
         known = stored.join(F.broadcast(weeks), "week_start", "left_semi").select("order_id")
-        new = valid.join(known, "order_id", "left_anti")
-    _by_partition(new, "week_start").write.mode("append").partitionBy("week_start").parquet(lines_path)
+        new = new.join(known, "order_id", "left_anti")
+    # After the join, so that one shuffle by order_id serves both.
+    new = _distinct(new).withColumn(BATCH, F.lit(batch_id))
+    _by_partition(new, "week_start").write.mode("append").partitionBy(BATCH, "week_start").parquet(lines_path)
+    invalid = _distinct(screened.where(F.col("reason").isNotNull()), "reason")
     seen = _try_read(spark, quarantine_path)
     if seen is not None:
         invalid = invalid.join(seen.select("order_id"), "order_id", "left_anti")
     invalid.hint("rebalance").write.mode("append").parquet(quarantine_path)
-    return screened
+
+
+def _distinct(lines: DataFrame, *others: str) -> DataFrame:
+    """One row for each line, with the first time it was ingested."""
+    return (lines.groupBy(*schemas.SALES_COLUMNS, *others).agg(F.min("ingested_at").alias("ingested_at"))
+            .select(*LINE_COLUMNS, *others))
 
 
 def _by_partition(df: DataFrame, key: str) -> DataFrame:
@@ -100,104 +102,80 @@ def _by_partition(df: DataFrame, key: str) -> DataFrame:
     return df.hint("rebalance", key)
 
 
-def _replace_partitions(df: DataFrame, path: str, key: str) -> None:
-    (_by_partition(df, key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(key).parquet(path))
+def _replace_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    """Store the rows as those of one batch, in place of what an earlier try of that batch stored."""
+    (df.withColumn(BATCH, F.lit(batch_id)).hint("rebalance").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
 
 
 def ingest_order_stream(stream: DataFrame, t: Tables, lines_path: str, quarantine_path: str,
                         checkpoint: str) -> StreamingQuery:
     """Start the exactly-once ingestion of a stream of order lines into the accepted lines."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        accept_batch(batch, t, lines_path, quarantine_path).unpersist()
+        accept_batch(batch, batch_id, t, lines_path, quarantine_path)
 
     return (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
 class Rollup:
-    """An aggregate of accepted lines that is replaced partition by partition.
-
-    `period_of` gives a line's period key (the partition column of the
-    rollup), `week_range` the first and last week_start whose lines can fall
-    in a period (for partition pruning of the accepted lines), and
-    `period_deadline` the time from which a line of that period counts as
-    late.  Once the stream has seen a line ingested at or after a period's
-    deadline the period is closed: its on-time figures can no longer change.
+    """An aggregate of accepted lines, kept as totals of each batch.
+
+    `period_of` gives a line's period key and `period_deadline` the time from
+    which a line of that period counts as late.  `totals` are summable aggregates
+    over lines; each is reported for the lines on time and, if named in `late`,
+    for the late ones as `late_<name>`.  Once the stream has seen a line ingested
+    at or after a period's deadline the period is closed: its on-time figures can
+    no longer change.
     """
 
     def __init__(self, keys: list[str], period: str, period_of: Callable[[], Column],
                  period_deadline: Callable[[Column], Column],
-                 measures: Callable[[Column], list[Column]],
-                 late_measures: Callable[[Column], list[Column]],
-                 week_range: Callable[[Column], tuple[Column, Column]]):
+                 totals: Callable[[], dict[str, Column]], late: list[str]):
         self.keys = keys
         self.period = period
         self.period_of = period_of
         self.period_deadline = period_deadline
-        self.measures = measures
-        self.late_measures = late_measures
-        self.week_range = week_range
+        self.totals = totals
+        self.late = late
 
-    def deadline(self) -> Column:
-        return self.period_deadline(self.period_of())
+    def with_late(self, lines: DataFrame) -> DataFrame:
+        """The lines with their period and whether they came after its deadline."""
+        late = F.col("ingested_at") >= self.period_deadline(F.col(self.period))
+        return lines.withColumn(self.period, self.period_of()).withColumn(LATE, late)
 
-    def on_time(self) -> Column:
-        return F.col("ingested_at") < self.deadline()
+    def batch_totals(self, lines: DataFrame) -> DataFrame:
+        return self.with_late(lines).groupBy(*self.keys, LATE).agg(*(c.alias(name) for name, c in self.totals().items()))
 
-    def compute(self, lines: DataFrame) -> DataFrame:
-        x = lines.withColumn(self.period, self.period_of())
-        ok = self.on_time()
-        return x.groupBy(*self.keys).agg(*self.measures(ok), *self.late_measures(~ok))
+    def summed(self, totals: DataFrame) -> DataFrame:
+        """The aggregate, key columns first, from the totals of all batches."""
+        def total(name: str, late: bool) -> Column:
+            own = F.when(F.col(LATE) == late, F.col(name)).otherwise(0)
+            return F.sum(own).cast(totals.schema[name].dataType).alias(f"late_{name}" if late else name)
 
-    def late_lines(self, lines: DataFrame) -> DataFrame:
-        x = lines.withColumn(self.period, self.period_of())
-        return x.where(~self.on_time())
+        return totals.groupBy(*self.keys).agg(*(total(name, False) for name in self.totals()),
+                                              *(total(name, True) for name in self.late))
 
-    def refresh(self, spark: SparkSession, touched: DataFrame, lines_path: str,
-                agg_path: str, late_path: str) -> None:
-        """Recompute the periods present in `touched` from the accepted lines."""
-        stored = accepted_lines(spark, lines_path)
+    def refresh(self, spark: SparkSession, batch_id: int, lines_path: str, agg_path: str, late_path: str) -> None:
+        """Store the totals and the late lines of what a batch added to the accepted lines."""
+        stored = _try_read(spark, lines_path)
         if stored is None:
             return
-        periods = touched.select(self.period_of().alias(self.period)).distinct()
-        lo, hi = self.week_range(F.col(self.period))
-        bounds = periods.agg(F.min(lo).alias("_lo"), F.max(hi).alias("_hi")).first()
-        if bounds is None or bounds["_lo"] is None:
-            return
-        # Partition pruning on week_start, then the exact set of periods.
-        lines = stored.where((F.col("week_start") >= F.lit(bounds["_lo"]))
-                             & (F.col("week_start") <= F.lit(bounds["_hi"])))
-        lines = lines.withColumn("_period", self.period_of()).join(
-            F.broadcast(periods.withColumnRenamed(self.period, "_period")), "_period",
-            "left_semi").drop("_period")
-        _replace_partitions(self.compute(lines), agg_path, self.period)
-        extra = [] if self.period in LINE_COLUMNS else [self.period]
-        _replace_partitions(self.late_lines(lines).select(*LINE_COLUMNS, *extra),
-                            late_path, self.period)
-
-
-    def emit_closed(self, spark: SparkSession, touched: DataFrame, agg_path: str,
-                    closed_path: str) -> None:
+        lines = stored.where(F.col(BATCH) == batch_id).select(*LINE_COLUMNS)
+        _replace_batch(self.batch_totals(lines), batch_id, agg_path)
+        _replace_batch(self.with_late(lines).where(LATE).drop(LATE), batch_id, late_path)
+
+    def emit_closed(self, batch: DataFrame, agg_path: str, closed_path: str) -> None:
         """Append the rows of periods that closed by the batch's latest ingestion time, once."""
-        now = touched.agg(F.max("ingested_at")).first()[0]
-        agg = _try_read(spark, agg_path)
-        if now is None or agg is None:
+        now = batch.agg(F.max("ingested_at")).first()[0]
+        totals = _try_read(batch.sparkSession, agg_path)
+        if now is None or totals is None:
             return
-        closed = agg.where(self.period_deadline(F.col(self.period)) <= F.lit(now))
-        done = _try_read(spark, closed_path)
+        closed = self.summed(totals.where(self.period_deadline(F.col(self.period)) <= F.lit(now)))
+        done = _try_read(batch.sparkSession, closed_path)
         if done is not None:
             closed = closed.join(done.select(*self.keys), self.keys, "left_anti")
-        others = [c for c in closed.columns if c not in self.keys]
-        closed.select(*self.keys, *others).write.mode("append").parquet(closed_path)
-
-
-def _sum_if(c: str, cond: Column) -> Column:
-    return F.sum(F.when(cond, F.col(c)).otherwise(F.lit(0)))
-
-
-def _count_if(cond: Column) -> Column:
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+        closed.write.mode("append").parquet(closed_path)
 
 
 WEEKLY_DEMAND = Rollup(
@@ -205,11 +183,8 @@ WEEKLY_DEMAND = Rollup(
     period="week_start",
     period_of=lambda: F.col("week_start"),
     period_deadline=lambda p: F.to_timestamp(F.date_add(p, 21)),
-    measures=lambda ok: [_sum_if("quantity", ok).cast("bigint").alias("units"),
-                         _count_if(ok).alias("lines")],
-    late_measures=lambda late: [_sum_if("quantity", late).cast("bigint").alias("late_units"),
-                                _count_if(late).alias("late_lines")],
-    week_range=lambda p: (p, p),
+    totals=lambda: {"units": F.sum("quantity"), "lines": F.count(F.lit(1))},
+    late=["units", "lines"],
 )
 
 MONTHLY_REVENUE = Rollup(
@@ -218,12 +193,8 @@ MONTHLY_REVENUE = Rollup(
     period_of=lambda: month_label("order_date"),
     period_deadline=lambda p: F.to_timestamp(
         F.date_add(F.add_months(F.to_date(F.concat(p, F.lit("-01"))), 1), 7)),
-    measures=lambda ok: [money(_sum_if("revenue", ok)).alias("revenue"),
-                         F.count_distinct(F.when(ok, F.col("order_id"))).alias("orders")],
-    late_measures=lambda late: [money(_sum_if("revenue", late)).alias("late_revenue"),
-                                F.count_distinct(F.when(late, F.col("order_id"))).alias("late_orders")],
-    week_range=lambda p: (F.date_sub(F.to_date(F.concat(p, F.lit("-01"))), 6),
-                          F.last_day(F.to_date(F.concat(p, F.lit("-01"))))),
+    totals=lambda: {"revenue": money(F.sum("revenue")), "orders": F.count_distinct("order_id")},
+    late=["revenue", "orders"],
 )
 
 DAILY_STORE_REVENUE = Rollup(
@@ -231,29 +202,24 @@ DAILY_STORE_REVENUE = Rollup(
     period="order_date",
     period_of=lambda: F.col("order_date"),
     period_deadline=lambda p: F.to_timestamp(F.date_add(p, 3)),
-    measures=lambda ok: [money(_sum_if("revenue", ok)).alias("revenue"),
-                         _sum_if("quantity", ok).cast("bigint").alias("units"),
-                         _count_if(ok).alias("lines")],
-    late_measures=lambda late: [_count_if(late).alias("late_lines")],
-    week_range=lambda p: (F.date_sub(p, 6), p),
+    totals=lambda: {"revenue": money(F.sum("revenue")), "units": F.sum("quantity"), "lines": F.count(F.lit(1))},
+    late=["lines"],
 )
 
 
 def rollup_order_stream(stream: DataFrame, t: Tables, rollup: Rollup, lines_path: str,
                         quarantine_path: str, agg_path: str, late_path: str,
                         checkpoint: str, closed_path: str | None = None) -> StreamingQuery:
-    """Start ingestion plus one rollup that is refreshed for every period a batch touches.
+    """Start ingestion plus one rollup that takes in what each batch adds.
 
     With `closed_path`, the rows of each period are also appended there once,
     in the first batch after the period closes.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        screened = accept_batch(batch, t, lines_path, quarantine_path)
-        touched = screened.where(F.col("reason").isNull())
-        rollup.refresh(batch.sparkSession, touched, lines_path, agg_path, late_path)
+        accept_batch(batch, batch_id, t, lines_path, quarantine_path)
+        rollup.refresh(batch.sparkSession, batch_id, lines_path, agg_path, late_path)
         if closed_path is not None:
-            rollup.emit_closed(batch.sparkSession, touched, agg_path, closed_path)
-        screened.unpersist()
+            rollup.emit_closed(batch, agg_path, closed_path)
 
     return (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -261,8 +227,5 @@ def rollup_order_stream(stream: DataFrame, t: Tables, rollup: Rollup, lines_path
 
 def rollup_table(spark: SparkSession, rollup: Rollup, agg_path: str) -> DataFrame | None:
     """The stored rollup, key columns first."""
-    df = _try_read(spark, agg_path)
-    if df is None:
-        return None
-    others = [c for c in df.columns if c not in rollup.keys]
-    return df.select(*rollup.keys, *others)
+    totals = _try_read(spark, agg_path)
+    return None if totals is None else rollup.summed(totals)

@@ -30,3 +30,21 @@ def test_batches_follow_the_amount_of_data_not_the_number_of_files(spark, tmp_pa
     assert arrive(spark, tmp_path / "apart", batch_bytes=1) == (expected, 6)
     files = [f for _, _, names in os.walk(tmp_path / "together" / "lines") for f in names if f.endswith(".parquet")]
     assert len(files) == 1  # one for each week
+
+
+def test_a_batch_adds_its_own_totals_and_can_be_repeated(spark, tmp_path):
+    t = chain(spark, simulated_ledger(weeks=3))
+    lines, quarantine, totals, late = (str(tmp_path / name) for name in ("lines", "quarantine", "totals", "late"))
+    first = [order_line(1, SPRING, 2), order_line(2, SPRING, 3)]  # made up, and late: they come months after their day
+    second = [order_line(2, SPRING, 3), order_line(3, SPRING, 4)]  # a copy and a new line of the same day
+
+    def take_in(batch_id, rows):
+        batch = spark.createDataFrame(rows, t.order_lines.schema)
+        S.accept_batch(batch, batch_id, t, lines, quarantine)
+        S.DAILY_STORE_REVENUE.refresh(spark, batch_id, lines, totals, late)
+        kept = {r.batch: r.lines for r in spark.read.parquet(totals).groupBy("batch").agg({"lines": "sum"}).toDF("batch", "lines").collect()}
+        return kept, [(r.lines, r.late_lines) for r in S.rollup_table(spark, S.DAILY_STORE_REVENUE, totals).collect()]
+
+    assert take_in(0, first) == ({0: 2}, [(0, 2)])
+    for _ in range(2):  # the second time as after a failure
+        assert take_in(1, second) == ({0: 2, 1: 1}, [(0, 3)])
