@@ -48,3 +48,16 @@ def test_a_batch_adds_its_own_totals_and_can_be_repeated(spark, tmp_path):
     assert take_in(0, first) == ({0: 2}, [(0, 2)])
     for _ in range(2):  # the second time as after a failure
         assert take_in(1, second) == ({0: 2, 1: 1}, [(0, 3)])
+
+
+def test_monthly_orders_of_several_batches_add_up(spark, tmp_path):
+    t = chain(spark, simulated_ledger(weeks=3))
+    lines, quarantine, totals, late = (str(tmp_path / name) for name in ("lines", "quarantine", "totals", "late"))
+    autumn = dt.date(2021, 11, 29)  # these made-up lines come two days later, the spring ones after their month closed
+    for batch_id, rows in enumerate([[order_line(1, autumn, 2), order_line(2, SPRING, 1)], [order_line(1, autumn, 2), order_line(3, autumn, 5)]]):
+        S.accept_batch(spark.createDataFrame(rows, t.order_lines.schema), batch_id, t, lines, quarantine)
+        S.MONTHLY_REVENUE.refresh(spark, batch_id, lines, totals, late)
+    assert spark.read.parquet(totals).where("month = '2021-11'").count() == 2  # one for each batch
+    found = S.rollup_table(spark, S.MONTHLY_REVENUE, totals).orderBy("month").collect()
+    assert [tuple(r) for r in found] == [("2021-03", 0, 0, 3, 1), ("2021-11", 21, 2, 0, 0)]
+    assert [r.order_id for r in spark.read.parquet(late).collect()] == [f"ORD{2:011d}"]
