@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from shelfwise.functions import copies
+from shelfwise.operators import cleaning
 
 
 def made_up(spark):
@@ -27,3 +28,9 @@ def test_only_rows_with_a_copy_are_grouped_whole(spark):
     assert left.count() == 990
     # The whole rows are grouped on one side of the union only.
     assert plan.count("Aggregate [n#") == 1
+
+
+def test_repeated_ledger_rows_are_removed_the_same_way(spark):
+    left = cleaning.drop_exact_duplicates(made_up(spark))
+    assert left.count() == 7
+    assert left._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
